@@ -1,0 +1,99 @@
+"""Snapshot tables on plain Parquet.
+
+Parquet has no row-level updates, so a table is a series of immutable
+snapshot folders plus a small pointer file naming the current one. A write
+goes to a fresh folder and only then moves the pointer, so readers never see
+a half-written table, a failed write leaves the table as it was, and the
+snapshot being read is never overwritten. File operations go through the
+Hadoop FileSystem API, so the same code works on local disk, HDFS or object
+storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+POINTER = "_CURRENT"
+
+
+class SnapshotTable:
+    """A named table kept as snapshots under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(conf)
+
+    # pointer handling -------------------------------------------------
+    def _read_text(self, path: str) -> str | None:
+        p = self._Path(path)
+        if not self._fs.exists(p):
+            return None
+        stream = self._fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            line = reader.readLine()
+        finally:
+            stream.close()
+        return line.strip() if line else None
+
+    def _write_text(self, path: str, text: str) -> None:
+        tmp = self._Path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        target = self._Path(path)
+        if self._fs.exists(target):
+            self._fs.delete(target, False)
+        if not self._fs.rename(tmp, target):
+            raise OSError(f"could not move pointer into place at {path}")
+
+    def current_path(self) -> str | None:
+        """Folder of the current snapshot, or None for a table never written."""
+        return self._read_text(f"{self.root}/{POINTER}")
+
+    def exists(self) -> bool:
+        return self.current_path() is not None
+
+    def read(self) -> DataFrame:
+        path = self.current_path()
+        if path is None:
+            raise FileNotFoundError(f"no snapshot committed under {self.root}")
+        return self.spark.read.parquet(path)
+
+    def adopt(self, path: str) -> None:
+        """Make an existing Parquet dataset the current snapshot without copying it."""
+        self._write_text(f"{self.root}/{POINTER}", path)
+
+    def commit(self, df: DataFrame, label: str | None = None) -> str:
+        """Write ``df`` as a new snapshot and make it current; returns its folder.
+
+        On any write error the exception propagates and the pointer still
+        names the previous snapshot.
+        """
+        name = f"snap-{label + '-' if label else ''}{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self._write_text(f"{self.root}/{POINTER}", path)
+        return path
+
+    def read_text_file(self, name: str) -> str | None:
+        return self._read_text(f"{self.root}/{name}")
+
+    def write_text_file(self, name: str, text: str) -> None:
+        self._write_text(f"{self.root}/{name}", text)
+
+
+def write_snapshot(spark: SparkSession, df: DataFrame, root: str, label: str | None = None) -> DataFrame:
+    """Commit ``df`` as a new snapshot under ``root`` and return it read back."""
+    table = SnapshotTable(spark, root)
+    table.commit(df, label)
+    return table.read()
