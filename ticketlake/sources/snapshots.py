@@ -56,18 +56,36 @@ class SnapshotTable:
         if not self._fs.rename(tmp, target):
             raise OSError(f"could not move pointer into place at {path}")
 
+    def current_paths(self) -> list[str]:
+        """Folders making up the current table (one after a commit, more after appends)."""
+        text = self._read_text(f"{self.root}/{POINTER}")
+        return [p for p in text.split("|") if p] if text else []
+
     def current_path(self) -> str | None:
-        """Folder of the current snapshot, or None for a table never written."""
-        return self._read_text(f"{self.root}/{POINTER}")
+        """First folder of the current table, or None for a table never written."""
+        paths = self.current_paths()
+        return paths[0] if paths else None
 
     def exists(self) -> bool:
-        return self.current_path() is not None
+        return bool(self.current_paths())
 
     def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
+        paths = self.current_paths()
+        if not paths:
             raise FileNotFoundError(f"no snapshot committed under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
+
+    def append(self, df: DataFrame, label: str | None = None) -> str:
+        """Write ``df`` as a new part and add it to the current table.
+
+        Existing parts are neither read nor rewritten, so an append costs only
+        the new rows; on a write error the table is unchanged.
+        """
+        name = f"part-{label + '-' if label else ''}{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self._write_text(f"{self.root}/{POINTER}", "|".join(self.current_paths() + [path]))
+        return path
 
     def adopt(self, path: str) -> None:
         """Make an existing Parquet dataset the current snapshot without copying it."""
