@@ -23,3 +23,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The stream source watches a folder (or a glob). A table that is a single
+    file is given as a glob matching exactly that file name.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
