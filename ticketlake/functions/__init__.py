@@ -1,6 +1,10 @@
-"""Column -> Column expressions: dates, money, text and custom fields."""
+"""Expression rules: dates, money, text, tags, links and custom fields.
 
-from ticketlake.functions.custom_fields import custom_field_value, first_entry
+Each rule exists as a ``*_sql`` builder of Spark SQL text and as a Column
+function taking a column name.
+"""
+
+from ticketlake.functions.custom_fields import custom_field_value, custom_field_values
 from ticketlake.functions.money import (
     blank_to_null,
     money_amount,
@@ -33,11 +37,10 @@ from ticketlake.functions.timestamps import (
 )
 
 __all__ = [
-    "blank_to_null", "clean_tags", "custom_field_value", "custom_local_date",
-    "day_first_to_iso", "first_entry", "format_day_first", "hour_start",
-    "hours_between", "is_closed", "is_open", "link_ids_text", "money_amount",
-    "nan_to_null", "normalize_status", "parent_child_flag", "parse_day_first_date",
-    "parse_decimal_comma", "parse_iso_timestamp", "shift_to_local", "split_tags",
-    "strip_currency", "text_or_empty", "to_local_date", "truncate_to_second",
+    "blank_to_null", "clean_tags", "custom_field_value", "custom_field_values", "custom_local_date",
+    "day_first_to_iso", "format_day_first", "hour_start", "hours_between", "is_closed", "is_open",
+    "link_ids_text", "money_amount", "nan_to_null", "normalize_status", "parent_child_flag",
+    "parse_day_first_date", "parse_decimal_comma", "parse_iso_timestamp", "shift_to_local",
+    "split_tags", "strip_currency", "text_or_empty", "to_local_date", "truncate_to_second",
     "window_bounds",
 ]

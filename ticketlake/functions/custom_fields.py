@@ -8,59 +8,49 @@ whole-stage code generation and needs neither ``explode`` nor a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from ticketlake.functions.common import as_col
+from ticketlake.functions.common import alias, as_expr, lit, ref
 
 # Answers that mean "not applicable" and count as missing, matched exactly.
 NOT_APPLICABLE = ["n/a", "N/A"]
 
 
-def first_entry(values, field_id) -> Column:
-    """The first entry of the list whose id equals ``field_id``, or null."""
-    arr = as_col(values)
-    fid = field_id if isinstance(field_id, Column) else F.lit(field_id).cast("bigint")
-    pos = F.array_position(arr.getField("customFieldId"), fid)
-    # No match gives position 0, and get() at index -1 is null.
-    return F.get(arr, (pos - 1).cast("int"))
+def first_entry_sql(values: str, field_id: int) -> str:
+    """The first entry whose id equals ``field_id``; null when none (position 0
+    gives index -1, and get() out of range is null)."""
+    return f"get({values}, CAST(array_position({values}.customFieldId, CAST({int(field_id)} AS BIGINT)) - 1 AS INT))"
 
 
-def entry_answer(entry) -> Column:
+def entry_answer_sql(e: str) -> str:
     """An entry's answer: its value unless null or '', else its first item."""
-    e = as_col(entry)
-    first_item = F.get(e.getField("items"), 0).getField("customFieldItem")
-    return F.coalesce(F.nullif(e.getField("value"), F.lit("")), first_item)
+    return f"coalesce(nullif({e}.value, ''), get({e}.items, 0).customFieldItem)"
 
 
-def answer_or_empty(answer) -> Column:
+def answer_or_empty_sql(a: str) -> str:
     """'' for a missing or not-applicable answer; other text unchanged."""
-    a = as_col(answer)
-    return F.when(a.isNull() | a.isin(*NOT_APPLICABLE), F.lit("")).otherwise(a)
+    marks = ", ".join(lit(s) for s in NOT_APPLICABLE)
+    return f"CASE WHEN {a} IS NULL OR {a} IN ({marks}) THEN '' ELSE {a} END"
 
 
-def custom_field_value(values, field_id) -> Column:
-    """The answer to one field, '' when missing or not applicable.
+def custom_field_value_sql(values: str, field_id: int) -> str:
+    """One field's answer, '' when missing or not applicable. Only the first
+    entry with the id is read, even when empty. No trimming or case change."""
+    return answer_or_empty_sql(entry_answer_sql(first_entry_sql(values, field_id)))
 
-    Only the first entry with the id is read, even when it is empty; later
-    entries with the same id are ignored. No trimming or case change.
-    For many fields at once prefer ``custom_field_values``, which locates each
-    entry once.
-    """
-    return answer_or_empty(entry_answer(first_entry(values, field_id)))
+
+def custom_field_value(values: str, field_id: int) -> Column:
+    return as_expr(custom_field_value_sql(ref(values), field_id))
 
 
-def custom_field_values(df, field_ids: dict[str, int], values: str = "customFieldValues"):
+def custom_field_values(df: DataFrame, field_ids: dict[str, int], values: str = "customFieldValues") -> DataFrame:
     """Add one answer column per ``name -> field id`` to ``df``.
 
-    Staged in three projections (entry, answer, value) so every entry is
-    located once per row and each intermediate is referenced, not copied,
-    by the expressions that read it.
+    Three projections (entry, answer, value) so every entry is located once
+    per row and each intermediate is referenced, not copied, by its readers.
     """
-    from pyspark.sql import DataFrame  # local import keeps this module Column-only
-
-    assert isinstance(df, DataFrame)
-    keep = [F.col(c) for c in df.columns]
-    staged = df.select(*keep, *[first_entry(values, fid).alias(f"__e_{n}") for n, fid in field_ids.items()])
-    staged = staged.select(*keep, *[entry_answer(f"__e_{n}").alias(f"__a_{n}") for n in field_ids])
-    return staged.select(*keep, *[answer_or_empty(f"__a_{n}").alias(n) for n in field_ids])
+    keep = [ref(c) for c in df.columns]
+    v = ref(values)
+    staged = df.selectExpr(*keep, *[alias(first_entry_sql(v, fid), f"__e_{n}") for n, fid in field_ids.items()])
+    staged = staged.selectExpr(*keep, *[alias(entry_answer_sql(ref(f"__e_{n}")), f"__a_{n}") for n in field_ids])
+    return staged.selectExpr(*keep, *[alias(answer_or_empty_sql(ref(f"__a_{n}")), n) for n in field_ids])

@@ -1,19 +1,18 @@
-"""Money expressions for amounts typed by hand in Brazilian notation.
+"""Money rules for amounts typed by hand in Brazilian notation.
 
 Answers look like ``R$ 1.234,56``, ``150,50``, ``1.234`` or ``a combinar``.
-They are turned into exact ``decimal(18,4)`` amounts; nothing goes through a
-binary float on the way.
+They become exact ``decimal(18,4)`` amounts; nothing goes through a binary
+float on the way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from ticketlake.functions.common import as_col
+from ticketlake.functions.common import as_expr, lit, ref
 
 CURRENCY_SYMBOL = "R$"
-# Leading or trailing runs of any Unicode whitespace, no-break space included.
+# Leading or trailing runs of any Unicode white space, no-break space included.
 OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
 # Dot-grouped thousands that cannot be read as a decimal point: 1.234,5 or 1.234.567
 DOT_GROUPING = r"^-?\d{1,3}((\.\d{3})+,\d+|(\.\d{3}){2,})$"
@@ -21,60 +20,67 @@ PLAIN_NUMBER = r"^-?\d+(\.\d+)?$"
 MONEY_TYPE = "decimal(18,4)"
 
 
-def strip_currency(text, symbol: str = CURRENCY_SYMBOL) -> Column:
-    """Remove every currency symbol, then outer whitespace; inner spaces stay."""
-    no_symbol = F.replace(as_col(text), F.lit(symbol), F.lit(""))
-    return F.regexp_replace(no_symbol, OUTER_WHITESPACE, "")
+def strip_currency_sql(x: str, symbol: str = CURRENCY_SYMBOL) -> str:
+    """Remove every currency symbol, then outer white space; inner spaces stay."""
+    return f"regexp_replace(replace({x}, {lit(symbol)}, ''), {lit(OUTER_WHITESPACE)}, '')"
 
 
-def blank_to_null(text) -> Column:
-    """``''`` becomes null; other text is unchanged."""
-    return F.nullif(as_col(text), F.lit(""))
+def blank_to_null_sql(x: str) -> str:
+    """'' becomes null; other text is unchanged."""
+    return f"nullif({x}, '')"
 
 
-def ungroup_decimal_comma(text) -> Column:
+def ungroup_decimal_comma_sql(x: str) -> str:
     """Remove unambiguous dot grouping, then turn every comma into a point."""
-    c = as_col(text)
-    ungrouped = F.when(c.rlike(DOT_GROUPING), F.replace(c, F.lit("."), F.lit(""))).otherwise(c)
-    return F.replace(ungrouped, F.lit(","), F.lit("."))
+    return (f"replace(CASE WHEN {x} RLIKE {lit(DOT_GROUPING)} THEN replace({x}, '.', '') ELSE {x} END, "
+            f"',', '.')")
 
 
-def exact_amount(pointed, dtype: str = MONEY_TYPE) -> Column:
-    """A plain ``-?digits[.digits]`` text as an exact decimal, rounded half up.
-
-    The string-to-decimal cast rounds half up in a single step; amounts that do
-    not fit ``dtype`` give null, as does any other text.
-    """
-    c = as_col(pointed)
+def exact_amount_sql(x: str, dtype: str = MONEY_TYPE) -> str:
+    """A plain ``-?digits[.digits]`` text as an exact decimal, rounded half up
+    in one step by the string-to-decimal cast; too large or other text gives null."""
     scale = int(dtype.split(",")[1].rstrip(")"))
-    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast(f"decimal(38,{scale})").try_cast(dtype))
+    return (f"CASE WHEN {x} RLIKE {lit(PLAIN_NUMBER)} "
+            f"THEN TRY_CAST(TRY_CAST({x} AS DECIMAL(38,{scale})) AS {dtype.upper()}) END")
+
+
+def parse_decimal_comma_sql(x: str, dtype: str = MONEY_TYPE) -> str:
+    """Decimal-comma text -> exact amount (dots removed only when they are
+    unambiguous thousands separators; a lone ``1.234`` keeps its point)."""
+    return exact_amount_sql(ungroup_decimal_comma_sql(x), dtype)
+
+
+def money_amount_sql(x: str) -> str:
+    """Full cleaning: strip symbol and spaces, blank -> null, parse."""
+    return parse_decimal_comma_sql(blank_to_null_sql(strip_currency_sql(x)))
+
+
+def nan_to_null_sql(x: str) -> str:
+    """A floating value made load-safe: NaN and infinities become null."""
+    d = f"CAST({x} AS DOUBLE)"
+    return f"CASE WHEN NOT (isnan({d}) OR abs({d}) = double('Infinity')) THEN {d} END"
+
+
+# The cleaning of a money answer as single-reference steps, for staged
+# projection with ``ticketlake.operators.stages.apply_steps``.
+MONEY_STEPS = [strip_currency_sql, blank_to_null_sql, ungroup_decimal_comma_sql, exact_amount_sql]
 
 
-def parse_decimal_comma(text, dtype: str = MONEY_TYPE) -> Column:
-    """Read decimal-comma text as an exact amount, rounded half up.
+def strip_currency(c: str) -> Column:
+    return as_expr(strip_currency_sql(ref(c)))
 
-    Dots are removed only when they are unambiguous thousands separators
-    (``DOT_GROUPING``); a lone ``1.234`` keeps its dot as the decimal point.
-    Every comma then becomes a point, and the result must be a plain number.
-    """
-    return exact_amount(ungroup_decimal_comma(text), dtype)
 
+def blank_to_null(c: str) -> Column:
+    return as_expr(blank_to_null_sql(ref(c)))
 
-def money_amount(text, symbol: str = CURRENCY_SYMBOL, dtype: str = MONEY_TYPE) -> Column:
-    """Full cleaning of a money answer: strip symbol and spaces, blank -> null, parse.
 
-    For many columns in one frame prefer ``MONEY_STEPS`` with
-    ``ticketlake.operators.stages.apply_steps``, which computes every step once.
-    """
-    return parse_decimal_comma(blank_to_null(strip_currency(text, symbol)), dtype)
+def parse_decimal_comma(c: str) -> Column:
+    return as_expr(parse_decimal_comma_sql(ref(c)))
 
 
-# The cleaning of a money answer as single-reference steps, for staged projection.
-MONEY_STEPS = [strip_currency, blank_to_null, ungroup_decimal_comma, exact_amount]
+def money_amount(c: str) -> Column:
+    return as_expr(money_amount_sql(ref(c)))
 
 
-def nan_to_null(x) -> Column:
-    """Make a floating value load-safe: NaN and infinities become null."""
-    c = as_col(x).cast("double")
-    bad = F.isnan(c) | (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
-    return F.when(~bad, c)
+def nan_to_null(c: str) -> Column:
+    return as_expr(nan_to_null_sql(ref(c)))

@@ -1,11 +1,10 @@
-"""Text, tag and link expressions."""
+"""Text, status, tag and link rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from ticketlake.functions.common import as_col
+from ticketlake.functions.common import as_expr, lit, ref
 from ticketlake.schema import CLOSED_STATUSES
 
 TAG_SLOTS = 5
@@ -15,44 +14,71 @@ PARENT_LABEL = "Pai"
 CHILD_LABEL = "Filho"
 
 
-def text_or_empty(c) -> Column:
-    """Null text becomes ''; other text is kept exactly."""
-    return F.coalesce(as_col(c), F.lit(""))
+def text_or_empty_sql(x: str) -> str:
+    return f"coalesce({x}, '')"
 
 
-def normalize_status(c) -> Column:
-    """Status compared loosely: outer whitespace removed, lower case, null as ''."""
-    return F.lower(F.regexp_replace(text_or_empty(c), r"(?U)^\s+|\s+$", ""))
+def normalize_status_sql(x: str) -> str:
+    """Outer white space removed, lower case, null as ''."""
+    return f"lower(regexp_replace(coalesce({x}, ''), {lit(r'(?U)^\s+|\s+$')}, ''))"
 
 
-def is_closed(status) -> Column:
-    """True when the normalized status is one of the finished statuses."""
-    return normalize_status(status).isin(*CLOSED_STATUSES)
+def is_closed_sql(x: str) -> str:
+    return f"({normalize_status_sql(x)} IN ({', '.join(lit(s) for s in CLOSED_STATUSES)}))"
 
 
-def is_open(status, is_deleted) -> Column:
-    """Open: not finished and not flagged as deleted (a null flag is not deleted)."""
-    return ~is_closed(status) & ~F.coalesce(as_col(is_deleted), F.lit(False))
+def is_open_sql(status: str, deleted: str) -> str:
+    """Not finished and not flagged as deleted (a null flag is not deleted)."""
+    return f"(NOT {is_closed_sql(status)} AND NOT coalesce({deleted}, false))"
 
 
-def clean_tags(tags) -> Column:
+def clean_tags_sql(x: str) -> str:
     """Join the non-null tags with ',' and delete brackets, quotes and spaces."""
-    joined = F.coalesce(F.array_join(as_col(tags), ","), F.lit(""))
-    return F.translate(joined, TAG_NOISE, "")
+    return f"translate(coalesce(array_join({x}, ','), ''), {lit(TAG_NOISE)}, '')"
 
 
-def split_tags(tags_text, slots: int = TAG_SLOTS) -> list[Column]:
+def split_tags_sql(x: str, slots: int = TAG_SLOTS) -> list[str]:
     """The first ``slots`` comma-separated pieces; missing pieces are null."""
-    pieces = F.split(as_col(tags_text), ",", -1)
-    return [F.get(pieces, i) for i in range(slots)]
+    return [f"get(split({x}, ',', -1), {i})" for i in range(slots)]
 
 
-def parent_child_flag(parents) -> Column:
+def parent_child_flag_sql(x: str) -> str:
     """'Pai' when the parent list is an empty array, 'Filho' otherwise (null too)."""
-    return F.when(F.size(as_col(parents)) == 0, F.lit(PARENT_LABEL)).otherwise(F.lit(CHILD_LABEL))
+    return f"CASE WHEN size({x}) = 0 THEN {lit(PARENT_LABEL)} ELSE {lit(CHILD_LABEL)} END"
 
 
-def link_ids_text(links) -> Column:
+def link_ids_text_sql(x: str) -> str:
     """Ids of a link list in order, nulls skipped, joined with ', '; '' if none."""
-    ids = as_col(links).getField("id").cast("array<string>")
-    return F.concat_ws(", ", ids)
+    return f"concat_ws(', ', CAST({x}.id AS ARRAY<STRING>))"
+
+
+def text_or_empty(c: str) -> Column:
+    return as_expr(text_or_empty_sql(ref(c)))
+
+
+def normalize_status(c: str) -> Column:
+    return as_expr(normalize_status_sql(ref(c)))
+
+
+def is_closed(c: str) -> Column:
+    return as_expr(is_closed_sql(ref(c)))
+
+
+def is_open(status: str, deleted: str) -> Column:
+    return as_expr(is_open_sql(ref(status), ref(deleted)))
+
+
+def clean_tags(c: str) -> Column:
+    return as_expr(clean_tags_sql(ref(c)))
+
+
+def split_tags(c: str, slots: int = TAG_SLOTS) -> list[Column]:
+    return [as_expr(s) for s in split_tags_sql(ref(c), slots)]
+
+
+def parent_child_flag(c: str) -> Column:
+    return as_expr(parent_child_flag_sql(ref(c)))
+
+
+def link_ids_text(c: str) -> Column:
+    return as_expr(link_ids_text_sql(ref(c)))

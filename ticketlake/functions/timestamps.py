@@ -1,10 +1,13 @@
-"""Date and time expressions (Column -> Column).
+"""Date and time rules.
 
-All values are ``timestamp_ntz``: wall-clock readings without a zone. The
-expressions below never go through the session time zone, so results are the
-same whatever ``spark.sql.session.timeZone`` a cluster runs with (formatting
-an NTZ value with ``date_format`` would silently move readings that fall in a
-daylight-saving gap of the session zone).
+All values are ``timestamp_ntz``: wall-clock readings without a zone. Nothing
+here goes through the session time zone, so results are the same whatever
+``spark.sql.session.timeZone`` a cluster runs with (formatting an NTZ value
+with ``date_format`` would move readings that fall in a daylight-saving gap
+of the session zone).
+
+Each rule is a ``*_sql`` builder over SQL text; the function of the same
+name without the suffix returns a Column for a column name.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketlake.functions.common import as_col
+from ticketlake.functions.common import as_expr, lit, ref
 
 # ISO date, optional 'T' or space + HH:mm:ss, optional 1-9 fraction digits,
 # optional final 'Z'.
@@ -24,107 +27,126 @@ DAY_FIRST_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 LOCAL_OFFSET_HOURS = 3
 
 
-def parse_iso_timestamp(text, keep_fraction: bool = True) -> Column:
-    """Parse ISO-8601 text into ``timestamp_ntz``; anything else gives null.
+def iso_timestamp_sql(x: str, keep_fraction: bool = True) -> str:
+    """ISO-8601 text -> ``timestamp_ntz``; anything else gives null.
 
-    Each row is parsed on its own. The text is validated against
-    ``ISO_DATETIME_PATTERN`` first (no trimming, so surrounding spaces fail),
-    then cast; the cast rejects dates and times that do not exist. A final
-    ``Z`` is accepted and the reading is kept as is (UTC). Fraction digits
-    beyond microseconds are dropped, never rounded; ``keep_fraction=False``
-    drops the whole fraction, which truncates to whole seconds.
+    Validated against ``ISO_DATETIME_PATTERN`` first (nothing trimmed), then
+    cast; the cast rejects dates and times that do not exist. A final ``Z``
+    is accepted and the reading kept as is (UTC). Fraction digits beyond
+    microseconds are dropped, never rounded; ``keep_fraction=False`` drops
+    the whole fraction (whole seconds).
     """
-    c = as_col(text)
-    body = F.regexp_replace(c, r"Z$", "")
+    body = f"regexp_replace({x}, {lit('Z$')}, '')"
     if keep_fraction:
-        body = F.regexp_replace(body, r"(\.\d{6})\d+$", "$1")
+        body = f"regexp_replace({body}, {lit(r'(\.\d{6})\d+$')}, '$1')"
     else:
-        body = F.regexp_replace(body, r"\.\d+$", "")
-    body = F.translate(body, "T", " ")
-    return F.when(c.rlike(ISO_DATETIME_PATTERN), body.try_cast("timestamp_ntz"))
+        body = f"regexp_replace({body}, {lit(r'\.\d+$')}, '')"
+    return (f"CASE WHEN {x} RLIKE {lit(ISO_DATETIME_PATTERN)} "
+            f"THEN TRY_CAST(translate({body}, 'T', ' ') AS TIMESTAMP_NTZ) END")
 
 
-def shift_hours(ts, hours: int) -> Column:
-    """Add a fixed number of hours (negative to subtract) to a timestamp."""
-    return as_col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))
+def shift_hours_sql(x: str, hours: int) -> str:
+    return f"({x} + make_dt_interval(0, {int(hours)}))"
 
 
-def shift_to_local(ts, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+def shift_to_local_sql(x: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> str:
     """UTC reading -> local wall clock: subtract a fixed offset, no DST rule."""
-    return shift_hours(ts, -offset_hours)
+    return shift_hours_sql(x, -offset_hours)
 
 
-def to_local_date(ts, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+def to_local_date_sql(x: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> str:
     """The local calendar date of a UTC reading."""
-    return shift_to_local(ts, offset_hours).cast("date")
+    return f"CAST({shift_to_local_sql(x, offset_hours)} AS DATE)"
 
 
-def truncate_to_second(ts) -> Column:
-    """Drop the fraction of a second of a ``timestamp_ntz`` value."""
-    text = F.regexp_replace(as_col(ts).cast("string"), r"\.\d+$", "")
-    return text.try_cast("timestamp_ntz")
+def truncate_to_second_sql(x: str) -> str:
+    return f"TRY_CAST(regexp_replace(CAST({x} AS STRING), {lit(r'\.\d+$')}, '') AS TIMESTAMP_NTZ)"
 
 
-def format_day_first(ts) -> Column:
+def format_day_first_sql(x: str) -> str:
     """Render as ``dd/MM/yyyy HH:mm:ss``; fractions are dropped, never rounded."""
-    text = as_col(ts).cast("string")
-    return F.regexp_replace(
-        F.substring(text, 1, 19),
-        r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}:\d{2}:\d{2})$",
-        "$3/$2/$1 $4",
-    )
+    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}:\d{2}:\d{2})$"
+    return f"regexp_replace(substring(CAST({x} AS STRING), 1, 19), {lit(pattern)}, '$3/$2/$1 $4')"
 
 
-def day_first_to_iso(text) -> Column:
-    """Re-read ``dd/MM/yyyy HH:mm:ss`` text and render ``yyyy-MM-dd HH:mm:ss``.
+def day_first_to_iso_sql(x: str) -> str:
+    """``dd/MM/yyyy HH:mm:ss`` -> ``yyyy-MM-dd HH:mm:ss``; other or impossible text gives null."""
+    p = lit(DAY_FIRST_DATETIME_PATTERN)
+    parsed = (f"CASE WHEN {x} RLIKE {p} THEN "
+              f"TRY_CAST(regexp_replace({x}, {p}, '$3-$2-$1 $4:$5:$6') AS TIMESTAMP_NTZ) END")
+    return f"substring(CAST({parsed} AS STRING), 1, 19)"
 
-    Text that does not have that exact shape, or names a date or time that does
-    not exist, gives null.
-    """
-    c = as_col(text)
-    iso = F.regexp_replace(c, DAY_FIRST_DATETIME_PATTERN, "$3-$2-$1 $4:$5:$6")
-    parsed = F.when(c.rlike(DAY_FIRST_DATETIME_PATTERN), iso.try_cast("timestamp_ntz"))
-    return F.substring(parsed.cast("string"), 1, 19)
 
+def parse_day_first_date_sql(x: str) -> str:
+    """``d/M/yyyy`` text (day and month of one or two digits) -> date, else null."""
+    return f"CASE WHEN {x} RLIKE {lit(DAY_FIRST_DATE_PATTERN)} THEN try_to_date({x}, 'd/M/yyyy') END"
 
-def parse_day_first_date(text) -> Column:
-    """Convert ``d/M/yyyy`` text (day and month of one or two digits) to a date."""
-    c = as_col(text)
-    return F.when(c.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(c, "d/M/yyyy"))
 
+def custom_local_date_sql(x: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> str:
+    """A custom date answer as a local calendar date: parsed as ISO text (a
+    bare date is midnight UTC), moved to local wall clock, cut to the day."""
+    return to_local_date_sql(iso_timestamp_sql(x), offset_hours)
 
-def custom_local_date(text, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
-    """A custom date answer as a local calendar date.
 
-    The answer is parsed as ISO text (a bare date means midnight UTC), moved to
-    local wall clock and cut to the day, so a bare date or an early-hours time
-    lands on the day before. Day-first or other text gives null.
-    """
-    return to_local_date(parse_iso_timestamp(text), offset_hours)
+def hours_between_sql(start: str, end: str) -> str:
+    """``end - start`` in hours (double); negative when ``end`` is earlier."""
+    return f"(timestampdiff(MICROSECOND, {start}, {end}) / 3.6e9)"
+
+
+def hour_start_sql(x: str) -> str:
+    return f"make_timestamp_ntz(year({x}), month({x}), day({x}), hour({x}), 0, 0)"
+
+
+# -- Column functions (column name in, Column out) ---------------------------------
+
+def parse_iso_timestamp(c: str, keep_fraction: bool = True) -> Column:
+    return as_expr(iso_timestamp_sql(ref(c), keep_fraction))
+
+
+def shift_to_local(c: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    return as_expr(shift_to_local_sql(ref(c), offset_hours))
+
+
+def to_local_date(c: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    return as_expr(to_local_date_sql(ref(c), offset_hours))
+
+
+def truncate_to_second(c: str) -> Column:
+    return as_expr(truncate_to_second_sql(ref(c)))
+
+
+def format_day_first(c: str) -> Column:
+    return as_expr(format_day_first_sql(ref(c)))
+
+
+def day_first_to_iso(c: str) -> Column:
+    return as_expr(day_first_to_iso_sql(ref(c)))
+
+
+def parse_day_first_date(c: str) -> Column:
+    return as_expr(parse_day_first_date_sql(ref(c)))
+
+
+def custom_local_date(c: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    return as_expr(custom_local_date_sql(ref(c), offset_hours))
 
 
-def hours_between(start, end) -> Column:
-    """``end - start`` in hours, as a double; negative when ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", as_col(start), as_col(end)) / F.lit(3.6e9)
+def hours_between(start: str, end: str) -> Column:
+    return as_expr(hours_between_sql(ref(start), ref(end)))
 
 
-def hour_start(ts) -> Column:
-    """The start of the clock hour holding ``ts``."""
-    c = as_col(ts)
-    return F.make_timestamp_ntz(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
-    )
+def hour_start(c: str) -> Column:
+    return as_expr(hour_start_sql(ref(c)))
 
 
-def window_bounds(as_of, lookback_days: int = 7, offset_hours: int = LOCAL_OFFSET_HOURS):
+def window_bounds(as_of, lookback_days=7, offset_hours: int = LOCAL_OFFSET_HOURS):
     """UTC bounds ``[lo, hi)`` of whole local days ``as_of - lookback .. as_of``.
 
     ``as_of`` is a Python ``date`` or a date Column and ``lookback_days`` an int
     or an int Column. Returns two Columns.
     """
-    d = F.lit(as_of) if not isinstance(as_of, Column) else as_of
-    lo_day = F.date_sub(d, lookback_days)
-    hi_day = F.date_add(d, 1)
-    lo = shift_hours(lo_day.cast("timestamp_ntz"), offset_hours)
-    hi = shift_hours(hi_day.cast("timestamp_ntz"), offset_hours)
+    d = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    shift = F.make_dt_interval(F.lit(0), F.lit(offset_hours))
+    lo = F.date_sub(d, lookback_days).cast("timestamp_ntz") + shift
+    hi = F.date_add(d, 1).cast("timestamp_ntz") + shift
     return lo, hi

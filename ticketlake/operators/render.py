@@ -1,29 +1,29 @@
 """Rendering ticket documents as rows of the 51-column report.
 
-One ``select`` turns a nested document into the flat report row: text with
-null as '', date-times parsed, moved to local wall clock and cut to whole
-seconds, counters with null as 0, the parent flag, five tag columns and one
-column per reported custom field. It is a narrow projection: no shuffle, no
-Python, a single whole-stage-codegen span.
+A few projections turn a nested document into the flat report row: text
+with null as '', date-times parsed, moved to local wall clock and cut to
+whole seconds, counters with null as 0, the parent flag, five tag columns
+and one column per reported custom field. All narrow: no shuffle, no
+Python, whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from ticketlake.functions.common import alias, ref
 from ticketlake.functions.custom_fields import custom_field_values
-from ticketlake.functions.money import MONEY_STEPS
+from ticketlake.functions.money import MONEY_STEPS, blank_to_null_sql
 from ticketlake.functions.text import (
-    clean_tags,
-    parent_child_flag,
-    split_tags,
-    text_or_empty,
+    clean_tags_sql,
+    parent_child_flag_sql,
+    split_tags_sql,
+    text_or_empty_sql,
 )
 from ticketlake.functions.timestamps import (
-    custom_local_date,
-    parse_iso_timestamp,
-    shift_to_local,
+    custom_local_date_sql,
+    iso_timestamp_sql,
+    shift_to_local_sql,
 )
 from ticketlake.operators.catalog import CatalogField, report_mapping
 from ticketlake.operators.stages import apply_steps
@@ -49,68 +49,60 @@ _TEXT_COLUMNS = {
     "owner_team": "ownerTeam",
 }
 
-
-def local_report_time(text) -> Column:
-    """Document date-time text -> report value: local wall clock, whole seconds."""
-    return shift_to_local(parse_iso_timestamp(text, keep_fraction=False))
+# Document columns the report reads.
+REPORT_INPUTS = (
+    ["id", "isDeleted", "owner", "parentTickets", "tags", "customFieldValues"]
+    + list(_TEXT_COLUMNS.values())
+    + [src for src, _ in DATETIME_FIELDS]
+    + [src for src, _ in COUNTER_FIELDS]
+)
 
 
-def custom_column(field: CatalogField | None, out_type: str, answer: str) -> Column:
-    """The report value of one custom field from its cleaned answer column."""
-    if field is None:
-        return F.lit("") if out_type == "string" else F.lit(None).cast(out_type)
-    return F.col(answer)
+def local_report_time_sql(x: str) -> str:
+    """Document date-time text -> report value: local wall clock, whole seconds."""
+    return shift_to_local_sql(iso_timestamp_sql(x, keep_fraction=False))
 
 
-def report_columns(catalog: list[CatalogField], answers: dict[str, str]) -> list[Column]:
-    """The 51 report column expressions, in order.
+def report_column_sql(catalog: list[CatalogField], answers: dict[str, str]) -> list[str]:
+    """The 51 report columns as SQL text, in order.
 
-    Reads document columns plus ``_tags_text`` and the custom answer columns
-    named in ``answers`` (report column -> answer column).
+    Reads document columns plus ``_tags_text`` and the cleaned custom answer
+    columns named in ``answers`` (report column -> answer column).
     """
     mapping = report_mapping(catalog)
-    times = {out: local_report_time(src) for src, out in DATETIME_FIELDS}
-    counters = {out: F.coalesce(F.col(src), F.lit(0).cast("bigint")) for src, out in COUNTER_FIELDS}
-    tags = dict(zip(["tag1", "tag2", "tag3", "tag4", "tag5"], split_tags(TAGS_TEXT)))
-    exprs: dict[str, Column] = {"id": F.col("id")}
-    exprs.update({out: text_or_empty(src) for out, src in _TEXT_COLUMNS.items()})
-    exprs["is_deleted"] = F.col("isDeleted")
-    exprs.update(times)
-    exprs["owner_business_name"] = F.col("owner").getField("businessName")
-    exprs.update(counters)
-    exprs["relative_tickets"] = parent_child_flag("parentTickets")
-    exprs.update(tags)
+    exprs: dict[str, str] = {"id": "`id`"}
+    exprs.update({out: text_or_empty_sql(ref(src)) for out, src in _TEXT_COLUMNS.items()})
+    exprs["is_deleted"] = "`isDeleted`"
+    exprs.update({out: local_report_time_sql(ref(src)) for src, out in DATETIME_FIELDS})
+    exprs["owner_business_name"] = "`owner`.businessName"
+    exprs.update({out: f"coalesce({ref(src)}, CAST(0 AS BIGINT))" for src, out in COUNTER_FIELDS})
+    exprs["relative_tickets"] = parent_child_flag_sql("`parentTickets`")
+    exprs.update(zip(["tag1", "tag2", "tag3", "tag4", "tag5"], split_tags_sql(ref(TAGS_TEXT))))
     for out in CUSTOM_REPORT_COLUMNS:
-        exprs[out] = custom_column(mapping.get(out), REPORT_TYPES[out], answers.get(out, ""))
-    return [exprs[n].cast(REPORT_TYPES[n]).alias(n) for n in REPORT_NAMES]
-
-
-# Document columns the report reads.
-REPORT_INPUTS = (
-    ["id", "isDeleted", "owner", "parentTickets", "tags", "customFieldValues"]
-    + list(_TEXT_COLUMNS.values())
-    + [src for src, _ in DATETIME_FIELDS]
-    + [src for src, _ in COUNTER_FIELDS]
-)
+        if mapping.get(out) is None:
+            exprs[out] = "''" if REPORT_TYPES[out] == "string" else "NULL"
+        else:
+            exprs[out] = ref(answers[out])
+    return [alias(f"CAST({exprs[n]} AS {REPORT_TYPES[n].upper()})", n) for n in REPORT_NAMES]
 
 
 def render_report(docs: DataFrame, catalog: list[CatalogField]) -> DataFrame:
     """Documents (one per ticket) -> the 51-column report.
 
     Intermediate values that several columns read (the cleaned tag text, each
-    custom field's answer) are computed once in their own projection.
+    custom field's answer and cleaning steps) are computed once in their own
+    projection.
     """
     mapping = report_mapping(catalog)
-    field_ids = {f"__cf_{out}": f.field_id for out, f in mapping.items() if out in CUSTOM_REPORT_COLUMNS}
-    answers = {name[len("__cf_"):]: name for name in field_ids}
-    inputs = docs.select(*REPORT_INPUTS, clean_tags("tags").alias(TAGS_TEXT))
-    with_answers = custom_field_values(inputs, field_ids)
+    used = {out: f for out, f in mapping.items() if out in CUSTOM_REPORT_COLUMNS}
+    answers = {out: f"__cf_{out}" for out in used}
+    inputs = docs.selectExpr(*[ref(c) for c in REPORT_INPUTS], alias(clean_tags_sql("`tags`"), TAGS_TEXT))
+    with_answers = custom_field_values(inputs, {answers[o]: f.field_id for o, f in used.items()})
     chains = {}
-    for out, name in answers.items():
-        kind = mapping[out].kind
-        if kind == KIND_MONEY:
-            chains[name] = (name, MONEY_STEPS)
-        elif kind == KIND_DATE:
-            chains[name] = (name, [lambda c: F.nullif(c, F.lit("")), custom_local_date])
+    for out, f in used.items():
+        if f.kind == KIND_MONEY:
+            chains[answers[out]] = (answers[out], MONEY_STEPS)
+        elif f.kind == KIND_DATE:
+            chains[answers[out]] = (answers[out], [blank_to_null_sql, custom_local_date_sql])
     cleaned = apply_steps(with_answers, chains) if chains else with_answers
-    return cleaned.select(*report_columns(catalog, answers))
+    return cleaned.selectExpr(*report_column_sql(catalog, answers))

@@ -12,27 +12,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from ticketlake.functions.common import alias, ref
 
-def apply_steps(df: DataFrame, chains: dict[str, tuple[str, Sequence[Callable[[Column], Column]]]]) -> DataFrame:
-    """For each ``name -> (input column, steps)`` add column ``name``.
+SqlStep = Callable[[str], str]
 
-    Step ``k`` of every chain runs in projection ``k``; chains of different
-    length are fine. Columns already in ``df`` are kept.
+
+def apply_steps(df: DataFrame, chains: dict[str, tuple[str, Sequence[SqlStep]]]) -> DataFrame:
+    """For each ``name -> (input column, steps)`` add (or replace) column ``name``.
+
+    Steps are SQL-text builders; step ``k`` of every chain runs in projection
+    ``k``. Other columns of ``df`` are kept.
     """
     current = {name: src for name, (src, _) in chains.items()}
     depth = max((len(steps) for _, steps in chains.values()), default=0)
-    base = [c for c in df.columns if c not in chains]
+    base = [ref(c) for c in df.columns if c not in chains]
     out = df
-    for k in range(depth):
+    for k in range(max(depth, 1)):
         exprs = []
         for name, (_, steps) in chains.items():
-            col = F.col(current[name])
-            exprs.append((steps[k](col) if k < len(steps) else col).alias(name))
+            col = ref(current[name])
+            exprs.append(alias(steps[k](col) if k < len(steps) else col, name))
             current[name] = name
-        out = out.select(*[F.col(c) for c in base], *exprs)
-    if depth == 0:
-        out = df.select(*[F.col(c) for c in base], *[F.col(src).alias(n) for n, (src, _) in chains.items()])
+        out = out.selectExpr(*base, *exprs)
     return out

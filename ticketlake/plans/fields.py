@@ -117,7 +117,7 @@ def custom_field_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def custom_field_local_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Custom date answers as local calendar dates: (seq, out_column, local_date)."""
     answered, named = _answers(spark, tables_dir, kinds={KIND_DATE})
-    chains = {n: (n, [lambda c: F.nullif(c, F.lit("")), TS.custom_local_date]) for n in named}
+    chains = {n: (n, [M.blank_to_null_sql, TS.custom_local_date_sql]) for n in named}
     wide = once_per_seq(apply_steps(answered, chains))
     return _unpivot(wide, list(named), "out_column", "local_date")
 
@@ -155,7 +155,7 @@ def parse_decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money amounts as load-safe doubles: never NaN or infinite."""
-    return _money(spark, tables_dir, M.MONEY_STEPS + [M.nan_to_null], "amount_double")
+    return _money(spark, tables_dir, M.MONEY_STEPS + [M.nan_to_null_sql], "amount_double")
 
 
 def effective_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
