@@ -28,7 +28,7 @@ from ticketlake.schema import (
     KIND_MONEY,
     NESTED_FIELDS,
     TEXT_FIELDS,
-    VERSION_SCHEMA,
+    VERSION_FIELDS,
 )
 from ticketlake.sources import tables
 
@@ -289,7 +289,7 @@ def serialize_frame(df: DataFrame) -> DataFrame:
 
 def parse_frame(df: DataFrame) -> DataFrame:
     """JSON text columns of ``serialize_frame`` parsed back into declared types."""
-    types = {f.name: f.dataType for f in VERSION_SCHEMA.fields}
+    types = dict(VERSION_FIELDS)
     return df.select("seq", *[F.from_json(F.col(out), types[src]).alias(src) for src, out in JSON_COLUMNS])
 
 

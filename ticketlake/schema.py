@@ -8,7 +8,6 @@ types inferred from whatever rows happen to share a batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 PERSON_DDL = (
     "struct<id:string,businessName:string,email:string,phone:string,"
@@ -54,11 +53,11 @@ DOCUMENT_FIELDS: list[tuple[str, str]] = [
     ("customFieldValues", f"array<{CUSTOM_FIELD_DDL}>"),
 ]
 
+# Schemas as DDL text (usable before a session exists; every reader and
+# from_json accept it).
 DOCUMENT_DDL = ", ".join(f"`{n}` {t}" for n, t in DOCUMENT_FIELDS)
-DOCUMENT_SCHEMA: T.StructType = T.StructType.fromDDL(DOCUMENT_DDL)
-VERSION_SCHEMA: T.StructType = T.StructType.fromDDL(
-    "seq bigint, landed_at timestamp_ntz, " + DOCUMENT_DDL
-)
+VERSION_FIELDS: list[tuple[str, str]] = [("seq", "bigint"), ("landed_at", "timestamp_ntz")] + DOCUMENT_FIELDS
+VERSION_DDL = ", ".join(f"`{n}` {t}" for n, t in VERSION_FIELDS)
 
 # Plain text fields: null becomes '' in the report.
 TEXT_FIELDS = [
@@ -149,9 +148,7 @@ REPORT_COLUMNS: list[tuple[str, str]] = [
 ]
 REPORT_NAMES = [n for n, _ in REPORT_COLUMNS]
 REPORT_TYPES = dict(REPORT_COLUMNS)
-REPORT_SCHEMA: T.StructType = T.StructType.fromDDL(
-    ", ".join(f"`{n}` {t}" for n, t in REPORT_COLUMNS)
-)
+REPORT_DDL = ", ".join(f"`{n}` {t}" for n, t in REPORT_COLUMNS)
 # The report columns fed by custom fields (positions 29 to 51).
 CUSTOM_REPORT_COLUMNS = REPORT_NAMES[28:]
 MONEY_TYPE = "decimal(18,4)"
@@ -164,23 +161,20 @@ class SchemaMismatch(ValueError):
     """Raised when an input frame does not carry the declared document fields."""
 
 
-def validate_documents(df: DataFrame, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
+def validate_documents(df: DataFrame, fields: list[tuple[str, str]] = DOCUMENT_FIELDS) -> DataFrame:
     """Check that ``df`` has every declared field with the declared type.
 
     Extra columns are allowed. A missing field or a type that differs from the
     declaration raises ``SchemaMismatch`` before any job runs, so a producer
     that changes the document shape cannot silently null out report columns.
     """
-    present = {f.name: f.dataType for f in df.schema.fields}
+    present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     problems = []
-    for field in schema.fields:
-        if field.name not in present:
-            problems.append(f"missing {field.name}")
-        elif present[field.name].simpleString() != field.dataType.simpleString():
-            problems.append(
-                f"{field.name}: {present[field.name].simpleString()} "
-                f"!= {field.dataType.simpleString()}"
-            )
+    for name, ddl in fields:
+        if name not in present:
+            problems.append(f"missing {name}")
+        elif present[name] != ddl:
+            problems.append(f"{name}: {present[name]} != {ddl}")
     if problems:
         raise SchemaMismatch("document schema mismatch: " + "; ".join(problems))
     return df
