@@ -26,8 +26,9 @@ def link_edges(latest: DataFrame) -> DataFrame:
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_documents(with_last_update(load_versions(spark, tables_dir)))
-    return link_edges(latest.select("id", "parentTickets", "childrenTickets", "last_update_utc", "seq"))
+    latest = latest_documents(with_last_update(load_versions(spark, tables_dir)),
+                              keep=["parentTickets", "childrenTickets"])
+    return link_edges(latest)
 
 
 def ticket_link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ CATEGORICAL = ["category", "urgency", "service_first_level", "owner_team", "resp
                "warranty", "relative_tickets", "tag1"]
 HOLDOUT_FROM = datetime(2025, 7, 22)
 VALIDATION_DAYS = 7
+# A model replaces its baseline only when it scores this much better.
+MARGIN = 0.97
 SEED = 7
 
 
@@ -58,9 +60,10 @@ def resolution_hours_pipeline() -> Pipeline:
 
 
 def _median(col: str = "label"):
-    # A bounded sketch per group: a team holding most tickets does not pull
-    # all of its labels into one task.
-    return F.percentile_approx(col, 0.5, 10_000)
+    # Exact median (middle values averaged), the usual definition of the
+    # baseline. Its buffer holds one count per distinct label of a team;
+    # labels are per ticket, not per version, which bounds it.
+    return F.median(col)
 
 
 def team_median(train: DataFrame) -> DataFrame:
@@ -91,7 +94,8 @@ def fit_resolution_model(train: DataFrame):
         overall = fit_part.agg(_median()).first()[0]
         model = resolution_hours_pipeline().fit(fit_part)
         scored = _with_baseline(model.transform(valid_part), team_median(fit_part), overall)
-        use_gbt = _mae(scored, "prediction") < _mae(scored, "baseline")
+        # Keep the model only when it is clearly better on recent tickets.
+        use_gbt = _mae(scored, "prediction") < MARGIN * _mae(scored, "baseline")
     overall = train.agg(_median()).first()[0] or 0.0
     medians = team_median(train)
     if use_gbt:
@@ -128,7 +132,7 @@ def breach_pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cols], outputCols=[f"{c}_oh" for c in cols],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cols] + ["sla_time"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0,
                             maxIter=100, standardization=True)
     return Pipeline(stages=[*_indexers(cols), encoder, assembler, lr])
 
@@ -157,7 +161,7 @@ def fit_breach_model(train: DataFrame):
         rate = fit_part.agg(F.avg("label")).first()[0]
         scored = breach_pipeline().fit(fit_part).transform(valid_part)
         scored = scored.withColumn("p", vector_to_array("probability")[1]).withColumn("c", F.lit(rate))
-        use_lr = _log_loss(scored, "p") < _log_loss(scored, "c")
+        use_lr = _log_loss(scored, "p") < MARGIN * _log_loss(scored, "c")
     rate = train.agg(F.avg("label")).first()[0] or 0.0
     if use_lr:
         model = breach_pipeline().fit(train)

@@ -69,7 +69,7 @@ def duplicate_custom_field_entries(spark: SparkSession, tables_dir: str) -> Data
 def custom_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current tickets answering each catalog field."""
     fields = _catalog(spark, tables_dir)
-    latest = latest_documents(with_last_update(load_versions(spark, tables_dir)))
+    latest = latest_documents(with_last_update(load_versions(spark, tables_dir)), keep=["customFieldValues"])
     named = {f"f{f.field_id}": f.field_id for f in fields}
     answered = cf.custom_field_values(latest.select("id", "customFieldValues"), named)
     sums = answered.agg(F.count("*").alias("tickets"),

@@ -31,9 +31,9 @@ def _state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticket_current_state_frame(spark, tables_dir)
 
 
-def _latest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest document per valid id, document fields as landed."""
-    return latest_documents(with_last_update(load_versions(spark, tables_dir)))
+def _latest_raw(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    """Latest document per valid id with the ``keep`` fields as landed."""
+    return latest_documents(with_last_update(load_versions(spark, tables_dir)), keep=keep)
 
 
 def _open(status: str = "status", deleted: str = "is_deleted"):
@@ -153,7 +153,7 @@ def report_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current tickets per client id, with the client's smallest known name."""
-    latest = _latest_raw(spark, tables_dir)
+    latest = _latest_raw(spark, tables_dir, ["clients"])
     c = latest.select("id", F.explode("clients").alias("c")).where(F.col("c.id").isNotNull())
     return c.groupBy(F.col("c.id").alias("client_id")).agg(
         F.count_distinct("id").alias("tickets"), F.min("c.businessName").alias("business_name"))
@@ -161,7 +161,8 @@ def client_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_response_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team: closed tickets, how many got a survey response, and the share."""
-    latest = _latest_raw(spark, tables_dir).where(X.is_closed("status"))
+    latest = _latest_raw(spark, tables_dir, ["status", "ownerTeam", "satisfactionSurveyResponses"])
+    latest = latest.where(X.is_closed("status"))
     surveyed = (F.coalesce(F.size("satisfactionSurveyResponses"), F.lit(0)) > 0).cast("long")
     g = latest.groupBy(X.text_or_empty("ownerTeam").alias("owner_team")).agg(
         F.count("*").alias("closed"), F.sum(surveyed).alias("surveyed"))

@@ -22,7 +22,7 @@ from ticketlake.operators.render import render_report
 from ticketlake.operators.versions import LAST_UPDATE_TS, valid_id, with_last_update
 from ticketlake.plans.tickets import (
     DEFAULT_AS_OF,
-    DOC_COLUMNS,
+    RENDER_COLUMNS,
     LOOKBACK_DAYS,
     load_catalog,
     load_versions,
@@ -110,7 +110,7 @@ def replay_batch(versions: DataFrame, runs: DataFrame, catalog) -> DataFrame:
     v = with_last_update(versions).where(valid_id() & F.col(LAST_UPDATE_TS).isNotNull())
     v = v.withColumn("day", to_local_date(LAST_UPDATE_TS))
     hit = v.join(F.broadcast(run_days), "day").where(F.col("landed_at") < F.col("started_at"))
-    latest = latest_per_key(hit, "id", order=["ord", LAST_UPDATE_TS, "seq"], keep=DOC_COLUMNS)
+    latest = latest_per_key(hit, "id", order=["ord", LAST_UPDATE_TS, "seq"], keep=RENDER_COLUMNS)
     return render_report(latest, catalog)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators.catalog import CatalogField, collect_catalog
 from ticketlake.operators.latest import latest_per_key
-from ticketlake.operators.render import render_report
+from ticketlake.operators.render import REPORT_INPUTS, render_report
 from ticketlake.operators.versions import (
     LAST_UPDATE_TS,
     change_window_filter,
@@ -36,18 +36,24 @@ DEFAULT_AS_OF = date(2025, 7, 15)
 LOOKBACK_DAYS = 7
 
 DOC_COLUMNS = [n for n, _ in DOCUMENT_FIELDS if n != "id"]
+# Document fields the report reads (besides id).
+RENDER_COLUMNS = [c for c in REPORT_INPUTS if c != "id"]
 
 
-def latest_documents(versions: DataFrame, tie_breaker: str = "seq") -> DataFrame:
+def latest_documents(versions: DataFrame, tie_breaker: str = "seq",
+                     keep: list[str] | None = None) -> DataFrame:
     """Latest document per valid id: greatest parsed lastUpdate, then ``tie_breaker``.
 
-    Expects ``last_update_utc`` to be present. Repeated deliveries need no
-    special care: identical rows cannot change a maximum.
+    Expects ``last_update_utc`` to be present. Only ``keep`` document fields
+    (default: those the report reads) travel through the aggregate, so the
+    scan reads nothing else. Repeated deliveries need no special care:
+    identical rows cannot change a maximum.
     """
+    fields = RENDER_COLUMNS if keep is None else list(keep)
     return latest_per_key(
         versions.where(valid_id("id")), "id",
         order=[LAST_UPDATE_TS, tie_breaker],
-        keep=DOC_COLUMNS + [LAST_UPDATE_TS, tie_breaker],
+        keep=fields + [LAST_UPDATE_TS, tie_breaker],
     )
 
 
