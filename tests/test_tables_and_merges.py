@@ -150,3 +150,13 @@ def test_replay_resumes_to_the_same_table(spark, sf001):
     sync.replay_into(spark, sf001, work_b, runs_per_step=20, stop_after_steps=1)
     resumed = sync.replay_into(spark, sf001, work_b, runs_per_step=20)
     assert normalize(full.collect()) == normalize(resumed.collect())
+
+
+def test_salted_dimension_join_equals_broadcast(spark):
+    from ticketlake.operators.joins import join_dimension
+    fact = spark.range(2000).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("day"))
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "day bigint, run string")
+    small = join_dimension(fact, dim, ["day"], spread_by="seq")
+    salted = join_dimension(fact, dim, ["day"], spread_by="seq", max_broadcast_rows=0, salt_buckets=5)
+    assert normalize(small.collect()) == normalize(salted.collect())
+    assert small.count() == 2000 // 3 + 1 + 2 * (2000 // 3 + 1)

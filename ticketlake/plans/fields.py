@@ -16,7 +16,7 @@ from ticketlake.functions import custom_fields as cf
 from ticketlake.functions import money as M
 from ticketlake.functions import text as X
 from ticketlake.functions import timestamps as TS
-from ticketlake.operators.catalog import collect_catalog, effective_field_catalog
+from ticketlake.operators.catalog import effective_field_catalog
 from ticketlake.operators.flatten import contact_fields, flatten_struct, max_list_length, widen_array
 from ticketlake.operators.stages import apply_steps
 from ticketlake.operators.versions import once_per_seq
@@ -30,6 +30,7 @@ from ticketlake.schema import (
     TEXT_FIELDS,
     VERSION_FIELDS,
 )
+from ticketlake.plans.tickets import load_catalog
 from ticketlake.sources import tables
 
 # Output column stem per date-time field, in document order.
@@ -41,7 +42,7 @@ def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, tables_dir: str):
-    return collect_catalog(tables.read_table(spark, tables_dir, tables.FIELD_CATALOG))
+    return load_catalog(spark, tables_dir)
 
 
 def _utc(df: DataFrame) -> DataFrame:

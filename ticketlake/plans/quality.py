@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from ticketlake.functions import custom_fields as cf
 from ticketlake.functions import money as M
 from ticketlake.functions import timestamps as TS
-from ticketlake.operators.catalog import collect_catalog
 from ticketlake.operators.stages import apply_steps
 from ticketlake.operators.versions import once_per_seq, with_last_update
-from ticketlake.plans.tickets import latest_documents, load_versions
+from ticketlake.plans.tickets import latest_documents, load_catalog, load_versions
 from ticketlake.schema import DATETIME_FIELDS, KIND_DATE, KIND_MONEY
 from ticketlake.sources import tables
 
 
 def _catalog(spark, tables_dir):
-    return collect_catalog(tables.read_table(spark, tables_dir, tables.FIELD_CATALOG))
+    return load_catalog(spark, tables_dir)
 
 
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.timestamps import to_local_date
+from ticketlake.operators.joins import join_dimension
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.merge import keyed_merge, merge_counts
 from ticketlake.operators.render import render_report
@@ -36,7 +37,7 @@ from ticketlake.sources.snapshots import SnapshotTable
 
 # sync_runs is one row per daily run; far more than this is not a run log.
 MAX_RUNS = 100_000
-# Bound on (run, covered day) pairs, the table broadcast by the replay.
+# Bound on (run, covered day) pairs a run log may expand to.
 MAX_RUN_DAYS = 5_000_000
 
 
@@ -102,14 +103,14 @@ def replay_batch(versions: DataFrame, runs: DataFrame, catalog) -> DataFrame:
     run's latest version: the greatest ``(run order, lastUpdate, seq)``. Each
     version meets the runs whose window covers its local day through an
     equi-join on that day; the run-day table has one row per run and covered
-    day, and is broadcast (the run log is checked to be small).
+    day and is broadcast when small (salted join otherwise, as days are few).
     """
     run_days = runs.select(
         "ord", "started_at",
         F.explode(F.sequence(F.date_sub("as_of", F.col("lookback_days")), F.col("as_of"))).alias("day"))
     v = with_last_update(versions).where(valid_id() & F.col(LAST_UPDATE_TS).isNotNull())
     v = v.withColumn("day", to_local_date(LAST_UPDATE_TS))
-    hit = v.join(F.broadcast(run_days), "day").where(F.col("landed_at") < F.col("started_at"))
+    hit = join_dimension(v, run_days, ["day"], spread_by="seq").where(F.col("landed_at") < F.col("started_at"))
     latest = latest_per_key(hit, "id", order=["ord", LAST_UPDATE_TS, "seq"], keep=RENDER_COLUMNS)
     return render_report(latest, catalog)
 

@@ -74,8 +74,15 @@ def load_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_documents(tables.read_table(spark, tables_dir, tables.TICKET_VERSIONS))
 
 
+_CATALOGS: dict[tuple[str, str], list[CatalogField]] = {}
+
+
 def load_catalog(spark: SparkSession, tables_dir: str) -> list[CatalogField]:
-    return collect_catalog(tables.read_table(spark, tables_dir, tables.FIELD_CATALOG))
+    """The resolved field catalog, read once per application and folder."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _CATALOGS:
+        _CATALOGS[key] = collect_catalog(tables.read_table(spark, tables_dir, tables.FIELD_CATALOG))
+    return _CATALOGS[key]
 
 
 def ticket_snapshot_frame(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF,
