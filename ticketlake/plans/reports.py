@@ -222,3 +222,14 @@ def open_backlog_daily(spark: SparkSession, tables_dir: str, first_day: date = F
     running = days.join(per_day, "day", "left").select(
         "day", F.sum(F.coalesce("d", F.lit(0))).over(Window.orderBy("day")).cast("long").alias("open_tickets"))
     return running
+
+
+def team_sla_compliance(spark: SparkSession, tables_dir: str, as_of_end: datetime = FEED_END) -> DataFrame:
+    """Per owning team: tickets with an SLA deadline, how many missed it, and
+    the share kept (the team-level view of ``sla_breach_report``)."""
+    state = _state(spark, tables_dir).select("id", "owner_team")
+    flagged = sla_breach_report(spark, tables_dir, as_of_end).join(state, "id")
+    g = flagged.groupBy("owner_team").agg(
+        F.count("*").alias("tickets"), F.sum(F.col("breached").cast("long")).alias("breached"))
+    return g.select("owner_team", "tickets", "breached",
+                    (1 - F.col("breached") / F.col("tickets")).alias("kept_share"))

@@ -126,3 +126,15 @@ WHERE len(list_filter([{checks}], lambda x: x IS NOT NULL)) > 0
 
 # Drifted report rows and the differing columns.
 REPORT_DRIFT_SQL = _drift()
+
+# Deadlines kept and missed per owning team.
+TEAM_SLA_COMPLIANCE_SQL = _STATE + """
+SELECT owner_team, count(*) AS tickets,
+       sum(CASE WHEN breached THEN 1 ELSE 0 END) AS breached,
+       1 - sum(CASE WHEN breached THEN 1 ELSE 0 END) / count(*) AS kept_share
+FROM (SELECT owner_team,
+             CASE WHEN coalesce(resolved_in, closed_in) IS NOT NULL THEN coalesce(resolved_in, closed_in) > sla_solution_date
+                  ELSE sla_solution_date < TIMESTAMP '2025-08-01 00:00:00' END AS breached
+      FROM report WHERE sla_solution_date IS NOT NULL)
+GROUP BY owner_team
+"""
