@@ -130,3 +130,14 @@ CF = "v array<struct<customFieldId:bigint,value:string,items:array<struct<custom
 def test_custom_field_lookup(spark, entries, answer):
     df = spark.createDataFrame([(entries,)], CF)
     assert column(df, cf.custom_field_value("v", 7)) == [answer]
+
+
+def test_custom_field_pivot_agrees_with_the_lookup(spark, sf001):
+    from ticketlake.plans import fields
+    wide = fields.custom_field_pivot(spark, sf001)
+    names = [c for c in wide.columns if c != "seq"]
+    assert len(names) == 27 and all(n.split("_", 1)[0].isdigit() for n in names)
+    long = wide.unpivot("seq", names, "name", "value").select(
+        "seq", F.split("name", "_").getItem(0).cast("bigint").alias("field_id"), "value")
+    lookup = fields.custom_field_lookup(spark, sf001)
+    assert long.exceptAll(lookup).count() == 0 and lookup.exceptAll(long).count() == 0

@@ -24,6 +24,11 @@ def ref(c: str) -> str:
     return f"`{c}`" if _IDENT.match(c) else c
 
 
+def name_ref(name: str) -> str:
+    """SQL text for a column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def lit(s: str) -> str:
     """A Spark SQL string literal."""
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -34,4 +39,4 @@ def as_expr(sql: str) -> Column:
 
 
 def alias(sql: str, name: str) -> str:
-    return f"{sql} AS `{name}`"
+    return f"{sql} AS {name_ref(name)}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from ticketlake.functions.common import alias, as_expr, lit, ref
+from ticketlake.functions.common import alias, as_expr, lit, name_ref, ref
 
 # Answers that mean "not applicable" and count as missing, matched exactly.
 NOT_APPLICABLE = ["n/a", "N/A"]
@@ -49,8 +49,9 @@ def custom_field_values(df: DataFrame, field_ids: dict[str, int], values: str =
     Three projections (entry, answer, value) so every entry is located once
     per row and each intermediate is referenced, not copied, by its readers.
     """
-    keep = [ref(c) for c in df.columns]
-    v = ref(values)
+    keep = [name_ref(c) for c in df.columns]
+    v = name_ref(values)
     staged = df.selectExpr(*keep, *[alias(first_entry_sql(v, fid), f"__e_{n}") for n, fid in field_ids.items()])
-    staged = staged.selectExpr(*keep, *[alias(entry_answer_sql(ref(f"__e_{n}")), f"__a_{n}") for n in field_ids])
-    return staged.selectExpr(*keep, *[alias(answer_or_empty_sql(ref(f"__a_{n}")), n) for n in field_ids])
+    staged = staged.selectExpr(*keep, *[alias(entry_answer_sql(name_ref(f"__e_{n}")), f"__a_{n}")
+                                        for n in field_ids])
+    return staged.selectExpr(*keep, *[alias(answer_or_empty_sql(name_ref(f"__a_{n}")), n) for n in field_ids])

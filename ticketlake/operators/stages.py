@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ticketlake.functions.common import alias, ref
+from ticketlake.functions.common import alias, name_ref
 
 SqlStep = Callable[[str], str]
 
@@ -27,12 +27,12 @@ def apply_steps(df: DataFrame, chains: dict[str, tuple[str, Sequence[SqlStep]]])
     """
     current = {name: src for name, (src, _) in chains.items()}
     depth = max((len(steps) for _, steps in chains.values()), default=0)
-    base = [ref(c) for c in df.columns if c not in chains]
+    base = [name_ref(c) for c in df.columns if c not in chains]
     out = df
     for k in range(max(depth, 1)):
         exprs = []
         for name, (_, steps) in chains.items():
-            col = ref(current[name])
+            col = name_ref(current[name])
             exprs.append(alias(steps[k](col) if k < len(steps) else col, name))
             current[name] = name
         out = out.selectExpr(*base, *exprs)

@@ -115,6 +115,16 @@ def custom_field_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.select("seq", F.col("field_id").cast("bigint").alias("field_id"), "value")
 
 
+def custom_field_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One column per catalog field, named ``<field_id>_<label>``, holding each
+    version's answer: the entity-attribute-value list turned into columns by a
+    projection (no explode, no shuffle besides removing re-deliveries)."""
+    fields = _catalog(spark, tables_dir)
+    versions = _versions(spark, tables_dir).select("seq", "customFieldValues")
+    wide = cf.custom_field_values(versions, {f.column_name: f.field_id for f in fields})
+    return once_per_seq(wide.drop("customFieldValues"))
+
+
 def custom_field_local_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Custom date answers as local calendar dates: (seq, out_column, local_date)."""
     answered, named = _answers(spark, tables_dir, kinds={KIND_DATE})
