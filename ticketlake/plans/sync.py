@@ -115,7 +115,7 @@ def replay_batch(versions: DataFrame, runs: DataFrame, catalog) -> DataFrame:
     return render_report(latest, catalog)
 
 
-def schedule_replay(spark: SparkSession, tables_dir: str, runs_per_step: int = 14) -> DataFrame:
+def schedule_replay(spark: SparkSession, tables_dir: str, runs_per_step: int = 30) -> DataFrame:
     """Replay the run log (stopped and failed runs redone) over the stored
     report and return the table after the last run.
 
@@ -127,7 +127,7 @@ def schedule_replay(spark: SparkSession, tables_dir: str, runs_per_step: int = 1
     return replay_into(spark, tables_dir, work, runs_per_step)
 
 
-def replay_into(spark: SparkSession, tables_dir: str, work: str, runs_per_step: int = 14,
+def replay_into(spark: SparkSession, tables_dir: str, work: str, runs_per_step: int = 30,
                 stop_after_steps: int | None = None) -> DataFrame:
     """The replay on a given workspace; resumable. ``stop_after_steps`` ends
     early after that many steps (to exercise a restart)."""
