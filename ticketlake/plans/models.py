@@ -7,7 +7,7 @@ with the simple baseline (per-team median hours; the constant breach rate)
 on the most recent part of the training period and keeps whichever scores
 better there, then refits on the whole training period. Rows updated on or
 after ``holdout_from`` are never used for fitting, so they can serve to
-judge the model.
+evaluate the model.
 """
 
 from __future__ import annotations
