@@ -160,3 +160,15 @@ def test_salted_dimension_join_equals_broadcast(spark):
     salted = join_dimension(fact, dim, ["day"], spread_by="seq", max_broadcast_rows=0, salt_buckets=5)
     assert normalize(small.collect()) == normalize(salted.collect())
     assert small.count() == 2000 // 3 + 1 + 2 * (2000 // 3 + 1)
+
+
+def test_connected_components_on_random_graphs(spark):
+    import random
+    rng = random.Random(11)
+    chain = [(i, i + 1) for i in range(200, 260)]                 # long path: many hops, few rounds
+    star = [(1000, 1000 + k) for k in range(1, 40)]               # hub
+    noise = [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(120)]
+    edges = chain + star + noise + [(999, 999)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == brute_force_components(edges)

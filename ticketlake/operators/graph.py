@@ -1,12 +1,16 @@
 """Connected components of a large, possibly skewed edge list.
 
-Label propagation: every node starts with its own id as label; in each
-round a node takes the smallest label among itself and its neighbours. The
-neighbour step is a join on the node id followed by a ``min`` aggregate,
-which combines on the map side, so a hub node with millions of edges does
-not land whole in one task. Rounds repeat until no label changes; every
-round's labels are checkpointed to the shared checkpoint folder, which
-keeps the lineage (and a lost executor's recomputation) one round deep.
+Alternating large-star / small-star rounds (Kiveris et al., "Connected
+Components in MapReduce and Beyond", SoCC 2014): every round rewires edges
+towards the smallest node id in each neighbourhood, and the graph converges
+to one star per component, centred on its smallest id, in O(log^2 n) rounds
+whatever the diameter (a long parent-child chain does not mean many rounds).
+
+Each step is a ``min`` aggregate per node (map-side combined, so a hub with
+millions of links does not land whole in one task), an equi-join of edges
+with those minima and a ``distinct``. The edge set is checkpointed to the
+shared checkpoint folder every round, which keeps the lineage (and the
+recomputation after a lost executor) one round deep.
 """
 
 from __future__ import annotations
@@ -15,24 +19,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _both_ways(e: DataFrame) -> DataFrame:
+    """Undirected edges stored once per direction, no self-loops, no repeats."""
+    rev = e.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    return e.unionByName(rev).where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the smallest node around u."""
+    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _both_ways(out)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    le = e.where(F.col("v") < F.col("u"))
+    m = le.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    spokes = le.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    centre = m.select("u", F.col("m").alias("v"))
+    return _both_ways(spokes.unionByName(centre))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(node, component) with component = smallest node id connected to node.
+    """(node, component): component is the smallest node id connected to node.
 
-    ``edges`` are taken as undirected; self-loops and cycles are fine. Runs
-    until labels stop changing (at most the graph diameter plus one rounds).
+    ``edges`` are taken as undirected; self-loops and cycles are fine. Every
+    endpoint appears in the result. Runs until the edge set stops changing.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    # Each undirected edge once per direction; duplicates add nothing.
-    adj = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    nodes = both.select(F.col("a").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
+        F.col("u").isNotNull() & F.col("v").isNotNull())
+    nodes = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
+    e = _both_ways(pairs).checkpoint()
     while True:
-        offered = adj.join(labels, adj.a == labels.node).select(F.col("b").alias("node"), F.col("label"))
-        candidate = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        changed = candidate.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") < F.col("old"))
-        candidate = candidate.checkpoint()
-        if changed.limit(1).count() == 0:
-            return candidate.select("node", F.col("label").alias("component"))
-        labels = candidate
+        nxt = _small_star(_large_star(e)).checkpoint()
+        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        e = nxt
+        if changed == 0:
+            break
+    centre = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    labelled = nodes.join(centre.withColumnRenamed("u", "node"), "node", "left")
+    return labelled.select("node", F.coalesce("component", "node").alias("component"))

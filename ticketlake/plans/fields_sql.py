@@ -231,3 +231,14 @@ FROM ticket_payloads
 WHERE http_status <> 200 OR payload IS NULL
    OR coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END, '') <> 'OBJECT'
 """
+
+# Families: smallest id reachable through links, and the family size.
+TICKET_FAMILIES_SQL = _EDGES.replace("WITH eff AS", "WITH RECURSIVE eff AS", 1) + """
+, und AS (SELECT parent_id AS a, child_id AS b FROM edges UNION SELECT child_id, parent_id FROM edges),
+reach(node, lab) AS (
+  SELECT a, a FROM und
+  UNION
+  SELECT r.node, u.b FROM reach r JOIN und u ON r.lab = u.a),
+fam AS (SELECT node, min(lab) AS family_id FROM reach GROUP BY node)
+SELECT node AS id, family_id, count(*) OVER (PARTITION BY family_id) AS family_size FROM fam
+"""
