@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ticketlake.plans.report_sql import SNAPSHOT_WINDOW, latest_cte, render_ctes
+from ticketlake.plans.report_sql import EFFECTIVE_CATALOG_SQL, SNAPSHOT_WINDOW, iso_ts, latest_cte, render_ctes
 from ticketlake.schema import REPORT_NAMES
 
 _COLS = ", ".join(REPORT_NAMES)
@@ -33,3 +33,25 @@ SELECT a.action, count(acts.action) AS rows
 FROM (VALUES ('inserted'), ('updated'), ('unchanged')) a(action) LEFT JOIN acts ON a.action = acts.action
 GROUP BY a.action
 """
+
+# The stored report after replaying every logged run in as_of order, each run
+# upserting its window's latest versions among those landed before it started.
+SCHEDULE_REPLAY_SQL = f"""
+WITH eff AS ({EFFECTIVE_CATALOG_SQL}),
+v AS (SELECT *, {iso_ts('lastUpdate')} AS lu FROM ticket_versions WHERE id IS NOT NULL AND id <> 0),
+runs AS (SELECT *, row_number() OVER (ORDER BY as_of, run_id) AS ord FROM sync_runs),
+run_days AS (
+  SELECT ord, started_at,
+         CAST(unnest(generate_series(CAST(as_of AS TIMESTAMP) - lookback_days * INTERVAL 1 DAY,
+                                     CAST(as_of AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM runs),
+hits AS (
+  SELECT v.*, r.ord FROM v JOIN run_days r ON CAST(v.lu - INTERVAL 3 HOUR AS DATE) = r.day
+  WHERE v.lu IS NOT NULL AND v.landed_at < r.started_at),
+latest AS (
+  SELECT * EXCLUDE (ord) FROM hits
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ord DESC, lu DESC, seq DESC) = 1)""" + render_ctes("latest") + f"""
+SELECT {_COLS} FROM report
+UNION ALL
+SELECT {_COLS} FROM ticket_report WHERE id NOT IN (SELECT id FROM report)
+"""
