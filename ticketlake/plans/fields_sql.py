@@ -242,3 +242,10 @@ reach(node, lab) AS (
 fam AS (SELECT node, min(lab) AS family_id FROM reach GROUP BY node)
 SELECT node AS id, family_id, count(*) OVER (PARTITION BY family_id) AS family_size FROM fam
 """
+
+# Nested fields as compact JSON text.
+SERIALIZE_NESTED_SQL = _per_seq(
+    "to_json(owner) AS owner_json, to_json(createdBy) AS created_by_json, to_json(tags) AS tags_json, "
+    "to_json(clients) AS clients_json, to_json(satisfactionSurveyResponses) AS surveys_json, "
+    "to_json(parentTickets) AS parents_json, to_json(childrenTickets) AS children_json, "
+    "to_json(customFieldValues) AS custom_fields_json")
