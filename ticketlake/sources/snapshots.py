@@ -1,8 +1,9 @@
 """Snapshot tables on plain Parquet.
 
 Parquet has no row-level updates, so a table is a series of immutable
-snapshot folders plus a small pointer file naming the current one. A write
-goes to a fresh folder and only then moves the pointer, so readers never see
+snapshot folders plus small numbered pointer files; the highest names the
+current snapshot. A write goes to a fresh folder and only then publishes a
+new pointer (one rename of a new file, never an overwrite), so readers never see
 a half-written table, a failed write leaves the table as it was, and the
 snapshot being read is never overwritten. File operations go through the
 Hadoop FileSystem API, so the same code works on local disk, HDFS or object
@@ -54,11 +55,34 @@ class SnapshotTable:
         if self._fs.exists(target):
             self._fs.delete(target, False)
         if not self._fs.rename(tmp, target):
-            raise OSError(f"could not move pointer into place at {path}")
+            raise OSError(f"could not move file into place at {path}")
+
+    def _pointer_versions(self) -> list[int]:
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(POINTER + ".") and name[len(POINTER) + 1:].isdigit():
+                out.append(int(name[len(POINTER) + 1:]))
+        return out
+
+    def _move_pointer(self, text: str) -> None:
+        """Publish a new pointer version; the highest version is current.
+
+        Each version is a new file moved into place by one rename, so a crash
+        at any point leaves either the old or the new pointer readable.
+        """
+        nxt = max(self._pointer_versions(), default=0) + 1
+        self._write_text(f"{self.root}/{POINTER}.{nxt:012d}", text)
 
     def current_paths(self) -> list[str]:
         """Folders making up the current table (one after a commit, more after appends)."""
-        text = self._read_text(f"{self.root}/{POINTER}")
+        versions = self._pointer_versions()
+        if not versions:
+            return []
+        text = self._read_text(f"{self.root}/{POINTER}.{max(versions):012d}")
         return [p for p in text.split("|") if p] if text else []
 
     def current_path(self) -> str | None:
@@ -84,12 +108,12 @@ class SnapshotTable:
         name = f"part-{label + '-' if label else ''}{uuid.uuid4().hex}"
         path = f"{self.root}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        self._write_text(f"{self.root}/{POINTER}", "|".join(self.current_paths() + [path]))
+        self._move_pointer("|".join(self.current_paths() + [path]))
         return path
 
     def adopt(self, path: str) -> None:
         """Make an existing Parquet dataset the current snapshot without copying it."""
-        self._write_text(f"{self.root}/{POINTER}", path)
+        self._move_pointer(path)
 
     def commit(self, df: DataFrame, label: str | None = None) -> str:
         """Write ``df`` as a new snapshot and make it current; returns its folder.
@@ -100,7 +124,7 @@ class SnapshotTable:
         name = f"snap-{label + '-' if label else ''}{uuid.uuid4().hex}"
         path = f"{self.root}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        self._write_text(f"{self.root}/{POINTER}", path)
+        self._move_pointer(path)
         return path
 
     def read_text_file(self, name: str) -> str | None:
