@@ -141,3 +141,34 @@ def test_custom_field_pivot_agrees_with_the_lookup(spark, sf001):
         "seq", F.split("name", "_").getItem(0).cast("bigint").alias("field_id"), "value")
     lookup = fields.custom_field_lookup(spark, sf001)
     assert long.exceptAll(lookup).count() == 0 and lookup.exceptAll(long).count() == 0
+
+
+def _expected_amount(t):
+    import re
+    from decimal import ROUND_HALF_UP, InvalidOperation
+    if t is None:
+        return None
+    if re.fullmatch(M.DOT_GROUPING, t):
+        t = t.replace(".", "")
+    t = t.replace(",", ".")
+    if not re.fullmatch(M.PLAIN_NUMBER, t):
+        return None
+    try:
+        v = Decimal(t).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return v if abs(v) < Decimal(10) ** 14 else None
+
+
+def test_decimal_comma_rule_on_generated_texts(spark):
+    import random
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("0123456789.,-") for _ in range(rng.randint(1, 16))) for _ in range(3000)]
+    for _ in range(1000):
+        head = str(rng.randint(0, 999))
+        groups = "".join("." + str(rng.randint(0, 999)).zfill(3) for _ in range(rng.randint(0, 5)))
+        tail = rng.choice(["", "," + str(rng.randint(0, 99999)), ",", ".5"])
+        texts.append(rng.choice(["", "-"]) + head + groups + tail)
+    got = column(one_col(spark, texts), M.parse_decimal_comma("s"))
+    bad = [(t, g, _expected_amount(t)) for t, g in zip(texts, got) if g != _expected_amount(t)]
+    assert not bad, bad[:10]

@@ -17,6 +17,16 @@ OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
 # Dot-grouped thousands that cannot be read as a decimal point: 1.234,5 or 1.234.567
 DOT_GROUPING = r"^-?\d{1,3}((\.\d{3})+,\d+|(\.\d{3}){2,})$"
 PLAIN_NUMBER = r"^-?\d+(\.\d+)?$"
+# The dots of a text matching DOT_GROUPING, found one by one: a dot followed by
+# whole groups up to ",digits" or the end, and preceded from the start by a
+# 1-3 digit head and whole groups (with at least two groups when there is no
+# comma). Used so the rule reads its input once (see UNGROUP_DOTS below).
+UNGROUP_DOTS = (
+    r"(?<=^-?\d{1,3}(?:\.\d{3}){0,20})\.(?=\d{3}(?:\.\d{3})*,\d+$)"
+    r"|(?<=^-?\d{1,3}(?:\.\d{3}){0,20})\.(?=\d{3}(?:\.\d{3})+$)"
+    r"|(?<=^-?\d{1,3}(?:\.\d{3}){1,20})\.(?=\d{3}$)"
+)
+PLAIN_NUMBER_GROUP = r"^(-?\d+(?:\.\d+)?)$"
 MONEY_TYPE = "decimal(18,4)"
 
 
@@ -31,17 +41,23 @@ def blank_to_null_sql(x: str) -> str:
 
 
 def ungroup_decimal_comma_sql(x: str) -> str:
-    """Remove unambiguous dot grouping, then turn every comma into a point."""
-    return (f"replace(CASE WHEN {x} RLIKE {lit(DOT_GROUPING)} THEN replace({x}, '.', '') ELSE {x} END, "
-            f"',', '.')")
+    """Remove unambiguous dot grouping, then turn every comma into a point.
+
+    Dots go only when the whole text matches ``DOT_GROUPING`` (so a lone
+    ``1.234`` keeps its point). Written with one reference to the input, as a
+    single look-around pattern, so that when Catalyst inlines the step into a
+    pushed-down filter the input expression is not copied.
+    """
+    return f"replace(regexp_replace({x}, {lit(UNGROUP_DOTS)}, ''), ',', '.')"
 
 
 def exact_amount_sql(x: str, dtype: str = MONEY_TYPE) -> str:
     """A plain ``-?digits[.digits]`` text as an exact decimal, rounded half up
-    in one step by the string-to-decimal cast; too large or other text gives null."""
+    in one step by the string-to-decimal cast; too large or other text gives
+    null (a non-matching text extracts as '', which does not cast)."""
     scale = int(dtype.split(",")[1].rstrip(")"))
-    return (f"CASE WHEN {x} RLIKE {lit(PLAIN_NUMBER)} "
-            f"THEN TRY_CAST(TRY_CAST({x} AS DECIMAL(38,{scale})) AS {dtype.upper()}) END")
+    digits = f"regexp_extract({x}, {lit(PLAIN_NUMBER_GROUP)}, 1)"
+    return f"TRY_CAST(TRY_CAST({digits} AS DECIMAL(38,{scale})) AS {dtype.upper()})"
 
 
 def parse_decimal_comma_sql(x: str, dtype: str = MONEY_TYPE) -> str:
@@ -61,9 +77,11 @@ def nan_to_null_sql(x: str) -> str:
     return f"CASE WHEN NOT (isnan({d}) OR abs({d}) = double('Infinity')) THEN {d} END"
 
 
-# The cleaning of a money answer as single-reference steps, for staged
-# projection with ``ticketlake.operators.stages.apply_steps``.
-MONEY_STEPS = [strip_currency_sql, blank_to_null_sql, ungroup_decimal_comma_sql, exact_amount_sql]
+# The cleaning of a money answer as steps that each read their input once, for
+# staged projection with ``ticketlake.operators.stages.apply_steps``. A blank
+# needs no step of its own here: it can never be a plain number.
+MONEY_STEPS = [strip_currency_sql, ungroup_decimal_comma_sql, exact_amount_sql]
+MONEY_TEXT_STEPS = [strip_currency_sql, blank_to_null_sql]
 
 
 def strip_currency(c: str) -> Column:

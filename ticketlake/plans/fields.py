@@ -151,12 +151,12 @@ def _money(spark: SparkSession, tables_dir: str, steps, value: str) -> DataFrame
 
 def strip_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money answers without the currency symbol and outer white space."""
-    return _money(spark, tables_dir, M.MONEY_STEPS[:1], "amount_text")
+    return _money(spark, tables_dir, [M.strip_currency_sql], "amount_text")
 
 
 def blank_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``strip_currency``, with blank text as null."""
-    return _money(spark, tables_dir, M.MONEY_STEPS[:2], "amount_text")
+    return _money(spark, tables_dir, M.MONEY_TEXT_STEPS, "amount_text")
 
 
 def parse_decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,9 +38,9 @@ def money_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = [f for f in _catalog(spark, tables_dir) if f.kind == KIND_MONEY and f.out_column]
     v = tables.read_table(spark, tables_dir, tables.TICKET_VERSIONS).select("seq", "customFieldValues")
     answered = cf.custom_field_values(v, {f.out_column: f.field_id for f in fields}).drop("customFieldValues")
-    texts = apply_steps(answered, {f.out_column: (f.out_column, M.MONEY_STEPS[:2]) for f in fields})
+    texts = apply_steps(answered, {f.out_column: (f.out_column, M.MONEY_TEXT_STEPS) for f in fields})
     long = once_per_seq(texts).unpivot("seq", [f.out_column for f in fields], "out_column", "amount_text")
-    chained = apply_steps(long, {"amount": ("amount_text", M.MONEY_STEPS[2:])})
+    chained = apply_steps(long, {"amount": ("amount_text", M.MONEY_STEPS[1:])})
     return chained.where(F.col("amount_text").isNotNull() & F.col("amount").isNull()).select(
         "seq", "out_column", "amount_text")
 
