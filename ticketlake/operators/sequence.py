@@ -36,9 +36,8 @@ def with_next(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str
     carry = list(carry)
     b = df.withColumn(BUCKET, bucket)
     within = Window.partitionBy(key, BUCKET).orderBy(*order)
-    leads = {c: F.lead(c).over(within) for c in carry}
-    marker = F.lead(F.lit(True)).over(within)
-    b = b.select("*", *[leads[c].alias(f"next_{c}") for c in carry], marker.alias("_in_bucket"))
+    leads = [F.lead(c).over(within).alias(f"_lead_{c}") for c in carry]
+    b = b.select("*", *leads, F.lead(F.lit(True)).over(within).alias("_in_bucket"))
 
     # First row of every (key, bucket), then the first row of the key's next bucket.
     first = F.min_by(F.struct(*carry), F.struct(*order))
@@ -46,12 +45,10 @@ def with_next(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str
     per_key = Window.partitionBy(key).orderBy(BUCKET)
     following = summary.select(key, BUCKET, F.lead("_first").over(per_key).alias("_following"))
 
-    tail = b.where(F.col("_in_bucket").isNull()).join(following, [key, BUCKET], "left")
-    tail = tail.select(
-        *[F.col(c) for c in b.columns if not c.startswith("next_") and c != "_in_bucket"],
-        *[F.col("_following").getField(c).alias(f"next_{c}") for c in carry],
-        F.col("_following").isNotNull().alias("has_next"),
-    )
-    head = b.where(F.col("_in_bucket").isNotNull()).select(
-        *[F.col(c) for c in b.columns if c != "_in_bucket"], F.lit(True).alias("has_next"))
-    return head.unionByName(tail).drop(BUCKET)
+    # One pass: rows are already partitioned by (key, bucket), the join key.
+    j = b.join(following, [key, BUCKET], "left")
+    inside = F.col("_in_bucket").isNotNull()
+    nxt = [F.when(inside, F.col(f"_lead_{c}")).otherwise(F.col("_following").getField(c)).alias(f"next_{c}")
+           for c in carry]
+    has_next = (inside | F.col("_following").isNotNull()).alias("has_next")
+    return j.select(*[F.col(c) for c in df.columns], *nxt, has_next)

@@ -214,8 +214,11 @@ def open_backlog_daily(spark: SparkSession, tables_dir: str, first_day: date = F
     spans = seqd.where(F.col("open")).select(
         F.greatest(start, first).alias("s"), F.when(F.col("has_next"), end).alias("e"))
     spans = spans.where((F.col("s") <= last) & (F.col("e").isNull() | (F.col("e") > F.col("s"))))
-    deltas = spans.select(F.col("s").alias("day"), F.lit(1).alias("d")).unionByName(
-        spans.where(F.col("e").isNotNull() & (F.col("e") <= last)).select(F.col("e").alias("day"), F.lit(-1).alias("d")))
+    # Both events of a span from one pass: +1 on its first day, -1 on the day
+    # it is replaced (when that day is inside the range).
+    ends = F.when(F.col("e").isNotNull() & (F.col("e") <= last), F.struct(F.col("e").alias("day"), F.lit(-1).alias("d")))
+    events = F.array_compact(F.array(F.struct(F.col("s").alias("day"), F.lit(1).alias("d")), ends))
+    deltas = spans.select(F.explode(events).alias("ev")).select("ev.day", "ev.d")
     per_day = deltas.groupBy("day").agg(F.sum("d").alias("d"))
     # One row per day of the report range; the running sum runs over these few rows.
     days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
