@@ -27,7 +27,7 @@ def tables_dir(scale: str = "sf0.01") -> str:
 def spark():
     work = tempfile.mkdtemp(prefix="ticketlake-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("ticketlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
