@@ -40,7 +40,8 @@ def test_fetch_retries_then_reports_errors(spark):
             return (404, None) if ticket_id == 4 else (503, None)
 
     ids = spark.createDataFrame([(1,), (2,), (3,), (4,), (0,), (None,), (2,)], "id bigint")
-    rows = {r.id: r for r in fetch_documents(ids, Fake, RetryPolicy(attempts=3, backoff_s=0.0)).collect()}
+    fake = Fake()
+    rows = {r.id: r for r in fetch_documents(ids, lambda batch: fake, RetryPolicy(attempts=3, backoff_s=0.0)).collect()}
     assert sorted(rows) == [1, 2, 3, 4]
     assert (rows[1].http_status, rows[1].attempts) == (200, 1)
     assert (rows[2].http_status, rows[2].attempts, rows[2].payload) == (200, 3, '{"id": 2}')
@@ -56,3 +57,12 @@ def test_merge_statement_quotes_and_covers_all_columns():
     assert quote("a`b", "mysql") == "`a``b`"
     my = merge_statement("report", "stg", ["id", "status"], dialect="mysql")
     assert my.endswith("ON DUPLICATE KEY UPDATE `status` = VALUES(`status`)")
+
+
+def test_recorded_detail_fetch_matches_the_lookup(spark, sf001):
+    fetched = {r.id: r for r in ingest.live_detail_fetch(spark, sf001).collect()}
+    looked = {r.id: r for r in ingest.detail_lookup(spark, sf001).collect()}
+    assert set(fetched) == set(looked)
+    for i, r in looked.items():
+        assert (fetched[i].http_status == 200) == (r.status == "found")
+        assert fetched[i].attempts == 1

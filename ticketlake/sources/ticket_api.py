@@ -112,6 +112,18 @@ class RecordedListing:
         return 200, row["ids"] or []
 
 
+class RecordedDocuments:
+    """Replays landed detail responses handed in with the ids: the recorded
+    body with status 200, or a permanent 404 when none was landed."""
+
+    def __init__(self, bodies: dict):
+        self._bodies = bodies
+
+    def get_document(self, ticket_id: int):
+        body = self._bodies.get(ticket_id)
+        return (200, body) if body is not None else (404, None)
+
+
 # -- listing data source --------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -203,19 +215,21 @@ def fetch_documents(ids: DataFrame, transport_factory, policy: RetryPolicy = Ret
                     partitions: int | None = None) -> DataFrame:
     """Fetch each id's document on the executors.
 
-    ``transport_factory()`` is called once per task. ``partitions`` caps the
-    number of concurrent tasks, which is how the request rate is bounded.
+    ``transport_factory(batch)`` is called once per Arrow batch with the
+    batch's rows (a pandas frame of ``ids``' columns), so a transport can use
+    per-id context carried in extra columns. ``partitions`` caps the number
+    of concurrent tasks, which is how the request rate is bounded.
     """
     ship_package(ids.sparkSession)
-    distinct = ids.select("id").where("id IS NOT NULL AND id <> 0").distinct()
+    distinct = ids.where("id IS NOT NULL AND id <> 0").dropDuplicates(["id"])
     if partitions:
         distinct = distinct.repartition(partitions, "id")
 
     def fetch(batches):
         import pandas as pd
 
-        transport = transport_factory()
         for batch in batches:
+            transport = transport_factory(batch)
             rows = []
             for ticket_id in batch["id"].tolist():
                 status, body, attempts = 0, None, 0
