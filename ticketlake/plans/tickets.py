@@ -15,7 +15,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketlake.operators.catalog import CatalogField, collect_catalog
 from ticketlake.operators.latest import latest_per_key
