@@ -49,8 +49,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``ticketlake`` importable in executor Python workers.
 
     Only the API connector runs Python on executors. The package is zipped
-    once per application on the driver and handed to ``addPyFile``, which
-    distributes it to every executor.
+    once per application on the driver and handed to ``addPyFile`` (from the
+    shared checkpoint storage on a cluster), which distributes it to every
+    executor.
     """
     import os
     import zipfile
@@ -66,5 +67,13 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    if not _is_local(spark):
+        # Hand executors a copy on the shared checkpoint storage.
+        jvm = spark.sparkContext._jvm
+        shared = f"{checkpoint_root(spark)}/ticketlake/pkg/{app}/ticketlake.zip"
+        dst = jvm.org.apache.hadoop.fs.Path(shared)
+        fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(archive), dst)
+        archive = shared
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
