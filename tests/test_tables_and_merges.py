@@ -172,3 +172,24 @@ def test_connected_components_on_random_graphs(spark):
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == brute_force_components(edges)
+
+
+def test_next_version_across_hours_for_a_hot_key(spark):
+    import random
+
+    from ticketlake.functions import timestamps as TS
+    from ticketlake.operators.sequence import with_next
+    rng = random.Random(3)
+    base = dt.datetime(2025, 7, 1)
+    # One hot key with many versions spread over hours, a few small keys.
+    rows = [(1, i, base + dt.timedelta(minutes=rng.randrange(0, 600)), f"s{i % 4}") for i in range(400)]
+    rows += [(k, 1000 + k * 10 + j, base + dt.timedelta(hours=j * 5), "x") for k in (2, 3) for j in range(3)]
+    df = spark.createDataFrame(rows, "id bigint, seq bigint, t timestamp_ntz, st string")
+    got = {r.seq: (r.next_seq, r.next_st, r.has_next)
+           for r in with_next(df, "id", ["t", "seq"], ["seq", "st"], TS.hour_start("t")).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        for a, b in zip(ordered, ordered[1:] + [None]):
+            expected[a[1]] = (b[1], b[3], True) if b else (None, None, False)
+    assert got == expected
