@@ -1,0 +1,18 @@
+"""Intermediate tables of multi-step jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ticketlake.session import new_workspace
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Later steps start from the written files: they do not repeat the work
+    behind them, and survive the loss of any executor.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
