@@ -6,11 +6,12 @@ towards the smallest node id in each neighbourhood, and the graph converges
 to one star per component, centred on its smallest id, in O(log^2 n) rounds
 whatever the diameter (a long parent-child chain does not mean many rounds).
 
-Each step is a ``min`` aggregate per node (map-side combined, so a hub with
-millions of links does not land whole in one task), an equi-join of edges
-with those minima and a ``distinct``. The edge set is checkpointed to the
-shared checkpoint folder every round, which keeps the lineage (and the
-recomputation after a lost executor) one round deep.
+Hubs are split. The minimum around a node is a map-side combined aggregate;
+the join that hands this minimum back to the node's edges treats the few
+nodes that hold more than 1/1000 of all edges apart: there are at most 2,000
+of them, so their minima are broadcast and their edges stay where they are.
+The edge set is checkpointed to the shared checkpoint folder every round,
+which keeps the lineage (and the work after a lost executor) one round deep.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.session import checkpoint_root
+
+HUB_SHARE = 1000
+
 
 def _both_ways(e: DataFrame) -> DataFrame:
     """Undirected edges stored once per direction, no self-loops, no repeats."""
@@ -25,38 +30,60 @@ def _both_ways(e: DataFrame) -> DataFrame:
     return e.unionByName(rev).where(F.col("u") != F.col("v")).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def with_minimum(edges: DataFrame, minima: DataFrame, total: int) -> DataFrame:
+    """``edges`` (u, v) with ``m``, the smallest node around u.
+
+    ``minima`` holds (u, m, degree), one row per node; ``total`` is the number of edges.
+    """
+    hub = F.col("degree") * HUB_SHARE > total
+    hubs = minima.where(hub).select("u", "m")
+    rest = minima.where(~hub).select("u", "m")
+    near = edges.join(F.broadcast(hubs), "u")
+    far = edges.join(F.broadcast(hubs.select("u")), "u", "left_anti").join(rest, "u")
+    return near.unionByName(far)
+
+
+def _minima(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("degree"))
+
+
+def _large_star(e: DataFrame, total: int) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _both_ways(out)
+    larger = e.where(F.col("v") > F.col("u"))
+    return _both_ways(with_minimum(larger, _minima(e), total).select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, total: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    le = e.where(F.col("v") < F.col("u"))
-    m = le.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    spokes = le.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select("u", F.col("m").alias("v"))
-    return _both_ways(spokes.unionByName(centre))
+    smaller = e.where(F.col("v") < F.col("u"))
+    m = _minima(smaller)
+    spokes = with_minimum(smaller, m, total).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _both_ways(spokes.unionByName(m.select("u", F.col("m").alias("v"))))
+
+
+def _state(e: DataFrame) -> tuple[int, int | None, int | None]:
+    """Number of edges and two 64-bit fingerprints of the edge set."""
+    return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u", "u"))).first())
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): component is the smallest node id connected to node.
 
-    ``edges`` are taken as undirected; self-loops and cycles are fine. Every
-    endpoint appears in the result. Runs until the edge set stops changing.
+    ``edges`` are taken as undirected; self-loops and cycles are fine, and
+    edges with a null end are left out. Every other endpoint appears in the
+    result. Runs until the edge set stops changing.
     """
+    checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull())
-    nodes = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
+    loops = pairs.where("u = v").select(F.col("u").alias("node")).distinct()
     e = _both_ways(pairs).checkpoint()
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+    state = _state(e)
+    while state[0]:
+        e = _small_star(_large_star(e, state[0]), state[0]).checkpoint()
+        before, state = state, _state(e)
+        if state == before:
             break
-    centre = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    labelled = nodes.join(centre.withColumnRenamed("u", "node"), "node", "left")
-    return labelled.select("node", F.coalesce("component", "node").alias("component"))
+    centred = e.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    return centred.unionByName(
+        loops.join(centred, "node", "left_anti").select("node", F.col("node").alias("component")))
