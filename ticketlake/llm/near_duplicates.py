@@ -30,10 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.staging import settle
 from ticketlake.llm.tokens import mix, shingles, slices, word_hashes
 from ticketlake.operators.graph import connected_components
-from ticketlake.session import ship_package
+from ticketlake.session import settle, ship_package
 
 SIGNATURE_DDL = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
                  "left_keys array<bigint>, right_keys array<bigint>")

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import near_duplicates, sentencepieces
+from ticketlake.llm import (
+    benchmark_leaks,
+    license_votes,
+    near_duplicates,
+    quality_rules,
+    secret_owners,
+    sentencepieces,
+)
+from ticketlake.llm.columns import plain_words
 from ticketlake.sources.tables import read_table
 
 
@@ -28,3 +36,52 @@ def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def quality_rule_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by the standard rule policy; the ledger row behind each verdict is included."""
+    rows = quality_rules.ledger(read_table(spark, tables_dir, "documents"))
+    return rows.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality_rules.passes(quality_rules.BASE)).alias("base_failed"),
+        quality_rules.passes(quality_rules.STANDARD).alias("kept"), "n_lines", "n_capitals", "failed")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and where it lies."""
+    return benchmark_leaks.overlaps(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document by kind and position, and how many of them look live."""
+    found = secret_owners.scan(read_table(spark, tables_dir, "documents"))
+    names = ", ".join(f"'{k.name}'" for k in secret_owners.KINDS)
+    n_base = len(secret_owners.BASE_KINDS)
+
+    def listed(spans: str) -> str:
+        return (f"array_join(transform({spans}, "
+                f"s -> concat_ws(':', get(array({names}), s.no), s.start, s.start + s.size)), ',')")
+
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.no = {no})) AS BIGINT)").alias(f"n_{kind.name}")
+              for no, kind in enumerate(secret_owners.BASE_KINDS)]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(F.expr(listed(f"filter(spans, s -> s.no < {n_base})")), 256).alias("base_sha256"),
+        F.expr(listed("spans")).alias("spans"),
+        F.expr("CAST(size(filter(spans, s -> NOT s.example)) AS BIGINT)").alias("n_live"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = license_votes.spans(docs).groupBy("doc_id").agg(
+        F.count_if("exact").alias("n_base"),
+        F.min(F.expr("IF(exact, CAST(first_word AS BIGINT), NULL)")).alias("first_word"),
+        F.max(F.expr("IF(exact, CAST(first_word AS BIGINT), NULL)")).alias("last_word"),
+        F.array_join(F.sort_array(F.collect_set(F.expr("IF(exact, label, NULL)"))), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
+        F.max("share").alias("score"))
+    sizes = docs.select("doc_id", F.size(plain_words("text")).cast("bigint").alias("n_words"))
+    return sizes.join(found, "doc_id", "left").fillna(
+        {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
