@@ -6,12 +6,12 @@ towards the smallest node id in each neighbourhood, and the graph converges
 to one star per component, centred on its smallest id, in O(log^2 n) rounds
 whatever the diameter (a long parent-child chain does not mean many rounds).
 
-Hubs are split. The minimum around a node is a map-side combined aggregate;
-the join that hands this minimum back to the node's edges treats the few
-nodes that hold more than 1/1000 of all edges apart: there are at most 2,000
-of them, so their minima are broadcast and their edges stay where they are.
-The edge set is checkpointed to the shared checkpoint folder every round,
-which keeps the lineage (and the work after a lost executor) one round deep.
+Hubs are split. A node's edges are dealt over ``SALTS`` parts by their other
+end. The minimum around a node is taken per part first, then over the parts,
+and goes back only to the parts that exist, so neither the aggregates nor
+the join ever bring all edges of a hub into one task. The edge set is
+written to the shared checkpoint folder every round, which keeps the lineage
+(and the work after a lost executor) one round deep.
 """
 
 from __future__ import annotations
@@ -19,46 +19,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.session import checkpoint_root
+from ticketlake.session import settle
 
-HUB_SHARE = 1000
+SALTS = 64
 
 
-def _both_ways(e: DataFrame) -> DataFrame:
-    """Undirected edges stored once per direction, no self-loops, no repeats."""
-    rev = e.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    return e.unionByName(rev).where(F.col("u") != F.col("v")).distinct()
+def _edges(pairs: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """Each row's ``ends`` as undirected edges (u, v): once per direction, no self-loops, no repeats."""
+    both = [F.struct(F.col(x).alias("u"), F.col(y).alias("v")) for a, b in ends for x, y in ((a, b), (b, a))]
+    return pairs.select(F.inline(F.array(*both))).where("u <> v").distinct()
 
 
-def with_minimum(edges: DataFrame, minima: DataFrame, total: int) -> DataFrame:
-    """``edges`` (u, v) with ``m``, the smallest node around u.
-
-    ``minima`` holds (u, m, degree), one row per node; ``total`` is the number of edges.
-    """
-    hub = F.col("degree") * HUB_SHARE > total
-    hubs = minima.where(hub).select("u", "m")
-    rest = minima.where(~hub).select("u", "m")
-    near = edges.join(F.broadcast(hubs), "u")
-    far = edges.join(F.broadcast(hubs.select("u")), "u", "left_anti").join(rest, "u")
-    return near.unionByName(far)
-
-
-def _minima(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("degree"))
+def with_minimum(edges: DataFrame, of: str = "v") -> DataFrame:
+    """``edges`` (u, v) with ``m``: the smallest of u and all ``of`` around u."""
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
+    parts = dealt.groupBy("u", "part").agg(F.min(of).alias("m"))
+    minima = parts.groupBy("u").agg(F.least(F.min("m"), F.col("u")).alias("m"), F.collect_list("part").alias("parts"))
+    return dealt.join(minima.select("u", "m", F.explode("parts").alias("part")), ["u", "part"]).drop("part")
 
 
-def _large_star(e: DataFrame, total: int) -> DataFrame:
+def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
-    larger = e.where(F.col("v") > F.col("u"))
-    return _both_ways(with_minimum(larger, _minima(e), total).select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return _edges(with_minimum(e).where("v > u"), ("v", "m"))
 
 
-def _small_star(e: DataFrame, total: int) -> DataFrame:
+def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    smaller = e.where(F.col("v") < F.col("u"))
-    m = _minima(smaller)
-    spokes = with_minimum(smaller, m, total).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _both_ways(spokes.unionByName(m.select("u", F.col("m").alias("v"))))
+    return _edges(with_minimum(e.where("v < u")), ("v", "m"), ("u", "m"))
 
 
 def _state(e: DataFrame) -> tuple[int, int | None, int | None]:
@@ -73,14 +60,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     edges with a null end are left out. Every other endpoint appears in the
     result. Runs until the edge set stops changing.
     """
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
-        F.col("u").isNotNull() & F.col("v").isNotNull())
-    loops = pairs.where("u = v").select(F.col("u").alias("node")).distinct()
-    e = _both_ways(pairs).checkpoint()
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    loops = pairs.where("a = b").select(F.col("a").alias("node")).distinct()
+    e = settle(_edges(pairs, ("a", "b")), "edges")
     state = _state(e)
     while state[0]:
-        e = _small_star(_large_star(e, state[0]), state[0]).checkpoint()
+        e = settle(_small_star(_large_star(e)), "edges")
         before, state = state, _state(e)
         if state == before:
             break

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,6 +42,17 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ticketlake/{job}/{uuid.uuid4().hex}"
 
 
+def settle(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Later steps start from the written files: they do not repeat the work
+    behind them, and survive the loss of any executor.
+    """
+    path = new_workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
