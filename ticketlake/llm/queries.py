@@ -6,16 +6,19 @@ its output to digest columns that are easy to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import (
     benchmark_leaks,
     license_votes,
     near_duplicates,
+    quality_model,
     quality_rules,
+    repeated_passages,
     secret_owners,
     sentencepieces,
+    toxicity_model,
 )
 from ticketlake.llm.columns import plain_words
 from ticketlake.sources.tables import read_table
@@ -85,3 +88,31 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = docs.select("doc_id", F.size(plain_words("text")).cast("bigint").alias("n_words"))
     return sizes.join(found, "doc_id", "left").fillna(
         {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out to judge the scores by."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(_fold(4) != 2)
+    found = toxicity_model.score(docs, toxicity_model.train(docs, labels))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"), "toxic")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out to judge the scores by."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(_fold(4) != 2)
+    found = quality_model.score(docs, quality_model.train(docs, labels))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def passages_in_other_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))

@@ -17,6 +17,7 @@ SLICE_BYTES = 4 << 20
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_PLAIN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -63,21 +64,22 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         yield start, texts.slice(start)
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = True, plain: bool = False, head: int = 0,
+                tail: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each row's words start (rows + 1 offsets).
 
-    ``lower`` treats A-Z as a-z. Null and blank texts have no words.
+    ``lower`` treats A-Z as a-z; ``plain`` ends words at any ASCII character
+    that is no letter or digit; ``head`` or ``tail`` hash only so many bytes
+    from a word's start or end. Null and blank texts have no words.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     n = len(texts)
     _, bounds, data = texts.buffers()
     bounds = np.frombuffer(bounds, np.int64, n + 1, texts.offset * 8) if n else np.zeros(1, np.int64)
     first, last = int(bounds[0]), int(bounds[-1])
-    if first == last:
-        return np.zeros(0, np.uint64), np.zeros(n + 1, np.int64)
-    raw = np.frombuffer(data, np.uint8, last - first, first)
+    raw = np.frombuffer(data, np.uint8, last - first, first) if last > first else np.zeros(0, np.uint8)
     bounds = bounds - first
-    inside = ~_SPACE[raw]
+    inside = ~(_NOT_PLAIN if plain else _SPACE)[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = bounds[:-1][bounds[:-1] < len(raw)]
@@ -85,13 +87,24 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(n + 1, np.int64)
+    anchors = starts
+    if head or tail:
+        ends = np.append(starts[1:], len(raw))
+        gaps = np.concatenate([[0], np.cumsum(~inside)])
+        ends = ends - (gaps[ends] - gaps[starts])
+        if tail:
+            anchors = np.maximum(starts, ends - tail)
+        else:
+            ends = np.minimum(ends, starts + head)
+        edges = np.zeros(len(raw) + 1, np.int8)
+        edges[anchors] += 1
+        edges[ends] -= 1
+        inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
     codes = _CODES[lower][raw]
     codes *= _powers(_RADIX, len(raw))
     codes[~inside] = 0
-    sums = np.add.reduceat(codes, starts)
     # A word further on carries higher powers of the radix: divide them out.
-    hashes = mix(sums * _powers(_INVERSE, len(raw))[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    return mix(np.add.reduceat(codes, starts) * _powers(_INVERSE, len(raw))[anchors]), np.searchsorted(starts, bounds)
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
