@@ -11,12 +11,13 @@ the defaults.
 No step lists all pairs of a large group:
 
 1. Documents with equal sets form a class, joined through its smallest id.
-2. In a table group of many documents, all are compared with one of them, which
-   then leaves the group. Groups whose documents have all become connected
-   are finished; where at most ``direct`` documents are not in the group's
-   largest component, these few are compared with the rest of it.
-3. That repeats until no group is left, so no pair that shares a table key
-   and could still connect two components goes unchecked.
+2. In each table group, all documents are compared with one of them, which then
+   leaves the group. Groups whose documents have all become connected are
+   finished.
+3. Where at most ``direct`` documents are outside the group's largest
+   component, these few are compared with the rest of it; other groups go
+   through step 2 again. That repeats until no group is left, so no pair that
+   shares a table key and could still connect two components goes unchecked.
 
 Candidates are confirmed on the full shingle sets.
 """
@@ -126,8 +127,11 @@ def _groups(signed: DataFrame) -> DataFrame:
     return keys.join(shared.select("key"), "key")
 
 
-def _candidates(active: DataFrame, direct: int) -> tuple[DataFrame, DataFrame]:
-    """From (key, doc, component): pairs to compare now, and the rows left for later."""
+def _candidates(active: DataFrame, direct: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """From (key, doc, size, component): pairs to compare now, and the rows left for later.
+
+    Sets whose sizes alone rule out the similarity are never paired.
+    """
     parts = active.groupBy("key", "component").agg(F.count("*").alias("rows"), F.min("doc").alias("doc"))
     groups = parts.groupBy("key").agg(
         F.sum("rows").alias("n"), F.max(F.struct("rows", "component")).alias("largest"), F.min("doc").alias("leader"))
@@ -137,16 +141,17 @@ def _candidates(active: DataFrame, direct: int) -> tuple[DataFrame, DataFrame]:
     open_rows = active.join(groups, "key")
     few, many = open_rows.where("few"), open_rows.where("NOT few")
     minor = few.where("component <> main").select(
-        "key", F.col("doc").alias("a"), F.col("component").alias("own"))
-    pairs = (few.join(minor, "key").where("component <> own")
+        "key", F.col("doc").alias("a"), F.col("component").alias("own"), F.col("size").alias("own_size"))
+    near_size = f"100 * least(size, own_size) >= {percent} * greatest(size, own_size)"
+    pairs = (few.join(minor, "key").where(f"component <> own AND {near_size}")
                 .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")))
     led = many.where("doc <> leader")
     stars = led.select(F.col("leader").alias("a"), F.col("doc").alias("b"))
-    return pairs.unionByName(stars).distinct(), led.select("key", "doc")
+    return pairs.unionByName(stars).distinct(), led.select("key", "doc", "size")
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80, halves: int = 10,
-                              per_half: int = 2, direct: int = 16) -> DataFrame:
+                              per_half: int = 2, direct: int = 64) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reachable over links between
@@ -164,7 +169,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     links = settle(links, "equal_sets")
     firsts = sets.join(links.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
 
-    active = settle(_groups(firsts), "groups")
+    sizes = firsts.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size")).dropDuplicates(["doc"])
+    active = settle(_groups(firsts).join(sizes, "doc"), "groups")
     texts = settle(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
                        .join(active.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
     components = None
@@ -172,7 +178,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         labelled = active.withColumn("component", F.col("doc")) if components is None else (
             active.join(components.withColumnRenamed("node", "doc"), "doc", "left")
                   .withColumn("component", F.coalesce("component", "doc")))
-        pairs, later = _candidates(settle(labelled, "labelled"), direct)
+        pairs, later = _candidates(settle(labelled, "labelled"), 0 if components is None else direct, percent)
         links = links.unionByName(settle(similar_pairs(pairs, texts, width, percent), "links"))
         active = settle(later, "groups")
         components = settle(connected_components(links, "a", "b"), "components")
