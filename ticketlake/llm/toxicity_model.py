@@ -89,13 +89,15 @@ def fit(texts: pa.Array, labels: np.ndarray, size: int = 16, filters: int = 8, e
                       np.abs(draw(len(WIDTHS) * filters)) * 3, -2.0)
     seen = [np.zeros_like(x) for x in (m.words, *m.filters, m.bias, m.out)]
     seen_shift = 0.0
-    rows, starts = word_rows(texts)
-    spans = list(zip(starts[:-1].tolist(), starts[1:].tolist()))
+    rows = []  # each text's positions, prepared in slices to keep the driver small
+    for _, part in slices(texts):
+        found, starts = word_rows(part)
+        rows += np.split(found, starts[1:-1])
     for _ in range(epochs):
         order = rng.permutation(len(labels))
         for some in np.array_split(order, max(1, len(order) // batch)):
-            part = np.concatenate([rows[slice(*spans[i])] for i in some])
-            ends = np.cumsum([spans[i][1] - spans[i][0] for i in some])
+            part = np.concatenate([rows[i] for i in some])
+            ends = np.cumsum([len(rows[i]) for i in some])
             words, found = m.responses(part)
             at = np.array([a + found[a:b].argmax(0) for a, b in zip(np.append(0, ends[:-1]), ends)])
             best = np.take_along_axis(found, at, 0) + m.bias
@@ -133,7 +135,7 @@ def calibrate(m: ToxicityModel, texts: pa.Array, labels: np.ndarray, langs: list
     language's rows with fewest errors; with under ``least`` rows of either
     label, the threshold of all rows holds.
     """
-    raw = m.logits(texts)
+    raw = np.concatenate([np.zeros(0), *(m.logits(part) for _, part in slices(texts))])
     a, b = 1.0, 0.0
     for _ in range(50):  # Newton steps on log loss, held near the raw logits by a small penalty
         p = 1 / (1 + np.exp(-np.clip(a * raw + b, -30, 30)))
@@ -142,7 +144,7 @@ def calibrate(m: ToxicityModel, texts: pa.Array, labels: np.ndarray, langs: list
         curve = np.array([[(w * raw * raw).sum() + 1, (w * raw).sum()], [(w * raw).sum(), w.sum() + 1]])
         a, b = (a, b) - np.linalg.solve(curve, gradient)
     m.scale = (max(float(a), 0.1), float(b))
-    scores = m.scores(texts)
+    scores = 1 / (1 + np.exp(-np.clip(m.scale[0] * raw + m.scale[1], -30, 30)))
 
     def threshold(mine: np.ndarray) -> float:
         order = np.argsort(scores[mine])
@@ -160,7 +162,7 @@ def calibrate(m: ToxicityModel, texts: pa.Array, labels: np.ndarray, langs: list
             m.thresholds[lang] = threshold(mine)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 8000, chars: int = 40_000_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, rows: int = 6000, chars: int = 20_000_000) -> ToxicityModel:
     """Train on at most ``rows`` rows of ``labels`` (doc_id, toxic); every fifth only calibrates."""
     sample = labelled_sample(docs, labels, "toxic", rows, chars).toArrow()
     texts, langs = sample["text"].combine_chunks(), sample["lang"].to_pylist()
