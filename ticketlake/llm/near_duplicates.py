@@ -11,13 +11,13 @@ the defaults.
 No step lists all pairs of a large group:
 
 1. Documents with equal sets form a class, joined through its smallest id.
-2. In each table group, all documents are compared with one of them, which then
-   leaves the group. Groups whose documents have all become connected are
-   finished.
-3. Where at most ``direct`` documents are outside the group's largest
-   component, these few are compared with the rest of it; other groups go
-   through step 2 again. That repeats until no group is left, so no pair that
-   shares a table key and could still connect two components goes unchecked.
+2. In each table group, all documents are compared with one of them. Groups whose
+   documents have all become connected are finished.
+3. In the others, up to ``direct`` documents are compared with the whole group:
+   all those outside its largest component if they are no more than that, else
+   about so many drawn by hash, which then leave the group. That repeats until
+   no group is left, so no pair that shares a table key and could still connect
+   two components goes unchecked.
 
 Candidates are confirmed on the full shingle sets.
 """
@@ -136,18 +136,16 @@ def _candidates(active: DataFrame, direct: int, percent: int) -> tuple[DataFrame
     groups = parts.groupBy("key").agg(
         F.sum("rows").alias("n"), F.max(F.struct("rows", "component")).alias("largest"), F.min("doc").alias("leader"))
     groups = groups.where("largest.rows < n").select(
-        "key", "leader", F.col("largest.component").alias("main"),
+        "key", "leader", "n", F.col("largest.component").alias("main"),
         (F.col("n") - F.col("largest.rows") <= direct).alias("few"))
-    open_rows = active.join(groups, "key")
-    few, many = open_rows.where("few"), open_rows.where("NOT few")
-    minor = few.where("component <> main").select(
-        "key", F.col("doc").alias("a"), F.col("component").alias("own"), F.col("size").alias("own_size"))
+    drawn = f"IF(few, component <> main, doc = leader OR pmod(xxhash64(doc), n) < {direct})"
+    members = active.join(groups, "key").select("key", "doc", "size", "component", "few", F.expr(drawn).alias("drawn"))
+    probes = members.where("drawn").select(
+        "key", F.col("doc").alias("probe"), F.col("component").alias("own"), F.col("size").alias("own_size"))
     near_size = f"100 * least(size, own_size) >= {percent} * greatest(size, own_size)"
-    pairs = (few.join(minor, "key").where(f"component <> own AND {near_size}")
-                .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")))
-    led = many.where("doc <> leader")
-    stars = led.select(F.col("leader").alias("a"), F.col("doc").alias("b"))
-    return pairs.unionByName(stars).distinct(), led.select("key", "doc", "size")
+    pairs = (members.join(probes, "key").where(f"component <> own AND {near_size}")
+                    .select(F.least("probe", "doc").alias("a"), F.greatest("probe", "doc").alias("b")))
+    return pairs.distinct(), members.where("NOT few AND NOT drawn").select("key", "doc", "size")
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80, halves: int = 10,

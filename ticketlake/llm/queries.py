@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm import (
     benchmark_leaks,
+    katz_model,
     license_votes,
     near_duplicates,
     quality_model,
@@ -116,3 +117,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_in_other_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a backoff model; a seventh of the documents is not learned from."""
+    found = katz_model.score(read_table(spark, tables_dir, "documents"), F.coalesce(_fold(7) != 2, F.lit(True)))
+    return found.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
