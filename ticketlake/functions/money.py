@@ -17,15 +17,6 @@ OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
 # Dot-grouped thousands that cannot be read as a decimal point: 1.234,5 or 1.234.567
 DOT_GROUPING = r"^-?\d{1,3}((\.\d{3})+,\d+|(\.\d{3}){2,})$"
 PLAIN_NUMBER = r"^-?\d+(\.\d+)?$"
-# The dots of a text matching DOT_GROUPING, found one by one: a dot followed by
-# whole groups up to ",digits" or the end, and preceded from the start by a
-# 1-3 digit head and whole groups (with at least two groups when there is no
-# comma). Used so the rule reads its input once (see UNGROUP_DOTS below).
-UNGROUP_DOTS = (
-    r"(?<=^-?\d{1,3}(?:\.\d{3}){0,20})\.(?=\d{3}(?:\.\d{3})*,\d+$)"
-    r"|(?<=^-?\d{1,3}(?:\.\d{3}){0,20})\.(?=\d{3}(?:\.\d{3})+$)"
-    r"|(?<=^-?\d{1,3}(?:\.\d{3}){1,20})\.(?=\d{3}$)"
-)
 PLAIN_NUMBER_GROUP = r"^(-?\d+(?:\.\d+)?)$"
 MONEY_TYPE = "decimal(18,4)"
 
@@ -44,11 +35,12 @@ def ungroup_decimal_comma_sql(x: str) -> str:
     """Remove unambiguous dot grouping, then turn every comma into a point.
 
     Dots go only when the whole text matches ``DOT_GROUPING`` (so a lone
-    ``1.234`` keeps its point). Written with one reference to the input, as a
-    single look-around pattern, so that when Catalyst inlines the step into a
-    pushed-down filter the input expression is not copied.
+    ``1.234`` keeps its point). The input is bound to a name first, so when
+    Catalyst inlines the step into a pushed-down filter the input expression
+    is not copied.
     """
-    return f"replace(regexp_replace({x}, {lit(UNGROUP_DOTS)}, ''), ',', '.')"
+    return (f"transform(array({x}), amount -> replace(IF(amount RLIKE {lit(DOT_GROUPING)}, "
+            f"replace(amount, '.', ''), amount), ',', '.'))[0]")
 
 
 def exact_amount_sql(x: str, dtype: str = MONEY_TYPE) -> str:

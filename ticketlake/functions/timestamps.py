@@ -19,9 +19,9 @@ from ticketlake.functions.common import as_expr, lit, ref
 
 # ISO date, optional 'T' or space + HH:mm:ss, optional 1-9 fraction digits,
 # optional final 'Z'.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?Z?$"
-DAY_FIRST_DATETIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-DAY_FIRST_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?Z?\z"
+DAY_FIRST_DATETIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
+DAY_FIRST_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 # Fixed offset of the service's local wall clock (UTC-3, no daylight saving).
 LOCAL_OFFSET_HOURS = 3

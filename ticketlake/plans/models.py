@@ -16,7 +16,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,13 @@ MARGIN = 0.97
 SEED = 7
 
 
-def _indexers(cols):
-    return [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-            for c in cols]
+# Attribute values share this many hashed columns, however many values there are.
+HASHED_COLUMNS = 1024
+
+
+def _hasher(output: str) -> FeatureHasher:
+    cols = [f"{c}_s" for c in CATEGORICAL]
+    return FeatureHasher(inputCols=cols, outputCol=output, numFeatures=HASHED_COLUMNS, categoricalCols=cols)
 
 
 # Category label for a missing or blank attribute.
@@ -52,18 +56,14 @@ def _clean_features(df: DataFrame) -> DataFrame:
 
 
 def resolution_hours_pipeline() -> Pipeline:
-    cols = [f"{c}_s" for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in cols], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxDepth=4,
-                       maxIter=30, stepSize=0.1, maxBins=128, seed=SEED)
-    return Pipeline(stages=[*_indexers(cols), assembler, gbt])
+                       maxIter=30, stepSize=0.1, seed=SEED)
+    return Pipeline(stages=[_hasher("features"), gbt])
 
 
 def _median(col: str = "label"):
-    # Exact median (middle values averaged), the usual definition of the
-    # baseline. Its buffer holds one count per distinct label of a team;
-    # labels are per ticket, not per version, which bounds it.
-    return F.median(col)
+    # Approximate, so its buffer stays small for any number of tickets.
+    return F.percentile_approx(col, 0.5, 10_000)
 
 
 def team_median(train: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def fit_resolution_model(train: DataFrame):
     Returns ``predict(df) -> df with 'prediction'``.
     """
     cutoff = train.agg(F.max("last_update")).first()[0]
-    split = F.col("last_update") >= F.lit(cutoff).cast("timestamp_ntz") - F.expr(f"INTERVAL {VALIDATION_DAYS} DAYS")
+    split = F.col("last_update") >= F.lit(str(cutoff)).cast("timestamp_ntz") - F.expr(f"INTERVAL {VALIDATION_DAYS} DAYS")
     fit_part, valid_part = train.where(~split | F.col("last_update").isNull()), train.where(split)
     use_gbt = False
     if fit_part.limit(20).count() >= 20 and valid_part.limit(1).count() > 0:
@@ -108,7 +108,7 @@ def resolution_training_rows(state: DataFrame, holdout_from: datetime = HOLDOUT_
     """Resolved tickets updated before ``holdout_from``, with the label in hours."""
     resolved = state.where(F.col("resolved_in").isNotNull() & F.col("created_date").isNotNull())
     labelled = _clean_features(resolved).withColumn("label", hours_between("created_date", "resolved_in"))
-    return labelled.where(F.col("last_update").isNull() | (F.col("last_update") < F.lit(holdout_from)))
+    return labelled.where(F.col("last_update").isNull() | (F.col("last_update") < F.lit(str(holdout_from)).cast("timestamp_ntz")))
 
 
 def resolution_time_model(spark: SparkSession, tables_dir: str,
@@ -128,13 +128,10 @@ def resolution_time_model(spark: SparkSession, tables_dir: str,
 # -- SLA breach risk -------------------------------------------------------------------
 
 def breach_pipeline() -> Pipeline:
-    cols = [f"{c}_s" for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cols], outputCols=[f"{c}_oh" for c in cols],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cols] + ["sla_time"], outputCol="features")
+    assembler = VectorAssembler(inputCols=["attributes", "sla_time"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0,
                             maxIter=100, standardization=True)
-    return Pipeline(stages=[*_indexers(cols), encoder, assembler, lr])
+    return Pipeline(stages=[_hasher("attributes"), assembler, lr])
 
 
 def _log_loss(df: DataFrame, col: str) -> float:
@@ -154,7 +151,7 @@ def _risk_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_breach_model(train: DataFrame):
     """Fit logistic regression and the constant rate; pick by recent validation."""
     cutoff = train.agg(F.max("last_update")).first()[0]
-    split = F.col("last_update") >= F.lit(cutoff).cast("timestamp_ntz") - F.expr(f"INTERVAL {VALIDATION_DAYS} DAYS")
+    split = F.col("last_update") >= F.lit(str(cutoff)).cast("timestamp_ntz") - F.expr(f"INTERVAL {VALIDATION_DAYS} DAYS")
     fit_part, valid_part = train.where(~split | F.col("last_update").isNull()), train.where(split)
     use_lr = False
     if fit_part.select("label").distinct().count() == 2 and valid_part.limit(1).count() > 0:
@@ -172,7 +169,7 @@ def fit_breach_model(train: DataFrame):
 def breach_training_rows(rows: DataFrame, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
     """Tickets done before their SLA verdict is final, updated before ``holdout_from``."""
     done = rows.where(F.col("done_at").isNotNull()).withColumn("label", F.col("breached").cast("double"))
-    return done.where(F.col("last_update").isNull() | (F.col("last_update") < F.lit(holdout_from)))
+    return done.where(F.col("last_update").isNull() | (F.col("last_update") < F.lit(str(holdout_from)).cast("timestamp_ntz")))
 
 
 def sla_breach_risk_model(spark: SparkSession, tables_dir: str,

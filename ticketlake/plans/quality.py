@@ -77,4 +77,4 @@ def custom_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.select(
         F.substring("name", 2, 30).cast("bigint").alias("field_id"), "tickets",
         F.coalesce("answered", F.lit(0).cast("long")).alias("answered"),
-        (F.coalesce("answered", F.lit(0)) / F.col("tickets")).alias("share"))
+        F.try_divide(F.coalesce("answered", F.lit(0)), F.col("tickets")).alias("share"))

@@ -46,7 +46,7 @@ def sla_breach_report(spark: SparkSession, tables_dir: str, as_of_end: datetime
     s = _state(spark, tables_dir).where(F.col("sla_solution_date").isNotNull())
     done = F.coalesce("resolved_in", "closed_in")
     breached = F.when(done.isNotNull(), done > F.col("sla_solution_date")).otherwise(
-        F.col("sla_solution_date") < F.lit(as_of_end).cast("timestamp_ntz"))
+        F.col("sla_solution_date") < F.lit(str(as_of_end)).cast("timestamp_ntz"))
     return s.select("id", "sla_solution_date", done.alias("done_at"), breached.alias("breached"))
 
 

@@ -11,7 +11,8 @@ Two reads, both distributed over executors:
   spread over tasks; each request has a timeout and bounded retries, and a
   permanent failure becomes an error row instead of stopping the job.
 
-The access token is sent as a header and never appears in errors or logs.
+The access token is sent as the API's ``token`` parameter; requested URLs never
+appear in errors or logs.
 Responses are meant to be landed once (``ticket_payloads`` / ``id_pages``)
 and transformed from there, because a retried task calls the API again.
 
@@ -38,7 +39,8 @@ from ticketlake.session import ship_package
 LISTING_DDL = ("slice_start timestamp_ntz, slice_end timestamp_ntz, skip int, position int, id bigint, "
                "requests int")
 DETAIL_DDL = "id bigint, fetched_at timestamp_ntz, http_status int, attempts int, payload string, error string"
-TRANSIENT = (408, 425, 429, 500, 502, 503, 504)
+# 598 and 599 stand for an unreadable body and for a timeout or network error.
+TRANSIENT = (408, 425, 429, 500, 502, 503, 504, 598, 599)
 
 
 @dataclass(frozen=True)
@@ -58,14 +60,14 @@ class ApiError(RuntimeError):
 # -- transports ----------------------------------------------------------------------
 
 class HttpTransport:
-    """Plain HTTP with a timeout; the token travels in a header."""
+    """Plain HTTP with a timeout; the token is a request parameter."""
 
     def __init__(self, base_url: str, token: str | None, timeout_s: float = 30.0):
         self.base_url, self.token, self.timeout_s = base_url, token, timeout_s
 
     def _get(self, params: dict) -> tuple[int, str | None]:
-        url = f"{self.base_url}?{urllib.parse.urlencode(params)}"
-        req = urllib.request.Request(url, headers={"Authorization": f"Bearer {self.token}"} if self.token else {})
+        token = {"token": self.token} if self.token else {}
+        req = urllib.request.Request(f"{self.base_url}?{urllib.parse.urlencode(token | params)}")
         try:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8")
