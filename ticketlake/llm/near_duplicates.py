@@ -8,18 +8,19 @@ one group of minhashes each. Two sets of similarity s share a table key with
 probability ``(1 - (1 - s**per_half)**halves)**2``: over 0.99999 at 0.85 with
 the defaults.
 
-No step lists all pairs of a large group:
-
-1. Documents with equal sets form a class, joined through its smallest id.
-2. In each table group, all documents are compared with one of them. Groups whose
-   documents have all become connected are finished.
-3. In the others, up to ``direct`` documents are compared with the whole group:
-   all those outside its largest component if they are no more than that, else
-   about so many drawn by hash, which then leave the group. That repeats until
-   no group is left, so no pair that shares a table key and could still connect
-   two components goes unchecked.
-
-Candidates are confirmed on the full shingle sets.
+No step lists all pairs of a group:
+
+1. Documents with equal sets form a class, represented by its smallest id.
+2. In each table group, one document, drawn by a hash of its id, is compared with
+   all others. The hash draws the same document in most groups it belongs to, so
+   the tables of one large family repeat few comparisons.
+3. Groups still spread over several components are searched for links between
+   them. A task gets a group's shingle sets, joins components as it finds links
+   and returns only those links, so their number grows with the group, not with
+   its square. Groups with many shingles are dealt in blocks, and every two blocks
+   meet in a task.
+
+All links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -116,40 +117,90 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
     return joined.select("a", "b", "left_text", "right_text").mapInArrow(confirm, "a bigint, b bigint")
 
 
-def _groups(signed: DataFrame) -> DataFrame:
-    """(key, doc): documents that share a table key, each set of documents once."""
-    keys = (signed.select("doc_id", "right_keys", F.posexplode("left_keys").alias("i", "half"))
-                  .select("doc_id", "i", "half", F.posexplode("right_keys").alias("j", "other"))
-                  .select(F.xxhash64("i", "half", "j", "other").alias("key"), F.col("doc_id").alias("doc")))
-    shared = (keys.groupBy("key")
-                  .agg(F.count("*").alias("n"), F.min("doc").alias("first"), F.bit_xor(F.xxhash64("doc")).alias("docs"))
-                  .where("n > 1").groupBy("n", "first", "docs").agg(F.min("key").alias("key")))
-    return keys.join(shared.select("key"), "key")
+def _groups(classes: DataFrame) -> DataFrame:
+    """(key, doc, size): classes that share a table key, each set of classes once."""
+    keys = (classes.select("doc", "size", "right_keys", F.xxhash64("doc", "set_a").alias("mark"),
+                           F.posexplode("left_keys").alias("i", "half"))
+                   .select("doc", "size", "mark", "i", "half", F.posexplode("right_keys").alias("j", "other"))
+                   .select(F.xxhash64("i", "half", "j", "other").alias("key"), "doc", "size", "mark"))
+    shared = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("mark").alias("marks"))
+                  .where("n > 1").groupBy("n", "marks").agg(F.min("key").alias("key")))
+    return keys.drop("mark").join(shared.select("key"), "key")
 
 
-def _candidates(active: DataFrame, direct: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """From (key, doc, size, component): pairs to compare now, and the rows left for later.
+def _with_one(groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every document with the one drawn from its group, unless their sizes rule the similarity out."""
+    drawn = groups.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc"), "doc", "size")).alias("one"))
+    return (groups.join(drawn, "key")
+                  .where(f"doc <> one.doc AND 100 * least(size, one.size) >= {percent} * greatest(size, one.size)")
+                  .select(F.least("doc", "one.doc").alias("a"), F.greatest("doc", "one.doc").alias("b")).distinct())
 
-    Sets whose sizes alone rule out the similarity are never paired.
-    """
-    parts = active.groupBy("key", "component").agg(F.count("*").alias("rows"), F.min("doc").alias("doc"))
-    groups = parts.groupBy("key").agg(
-        F.sum("rows").alias("n"), F.max(F.struct("rows", "component")).alias("largest"), F.min("doc").alias("leader"))
-    groups = groups.where("largest.rows < n").select(
-        "key", "leader", "n", F.col("largest.component").alias("main"),
-        (F.col("n") - F.col("largest.rows") <= direct).alias("few"))
-    drawn = f"IF(few, component <> main, doc = leader OR pmod(xxhash64(doc), n) < {direct})"
-    members = active.join(groups, "key").select("key", "doc", "size", "component", "few", F.expr(drawn).alias("drawn"))
-    probes = members.where("drawn").select(
-        "key", F.col("doc").alias("probe"), F.col("component").alias("own"), F.col("size").alias("own_size"))
-    near_size = f"100 * least(size, own_size) >= {percent} * greatest(size, own_size)"
-    pairs = (members.join(probes, "key").where(f"component <> own AND {near_size}")
-                    .select(F.least("probe", "doc").alias("a"), F.greatest("probe", "doc").alias("b")))
-    return pairs.distinct(), members.where("NOT few AND NOT drawn").select("key", "doc", "size")
+
+def _split_groups(groups: DataFrame, components: DataFrame, block: int) -> DataFrame:
+    """Groups of three or more that lie in several components: key, doc, component and the group's number of blocks."""
+    labelled = groups.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc"))
+    split = labelled.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("component").alias("first"), F.max("component").alias("last"),
+        F.ceil(F.sum("size") / block).alias("blocks")).where("n > 2 AND first < last")
+    return labelled.join(split, "key").select("key", "doc", "component", "blocks")
+
+
+def _sets(texts: DataFrame, width: int) -> DataFrame:
+    """(doc, shingles): the full set of every text that has words."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, part in slices(batch.column(1)):
+                hashes, bounds = distinct_shingles(part, width)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(part)),
+                     pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))], names=["doc", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(cut, "doc bigint, shingles array<bigint>").where(
+        "size(shingles) > 0")
+
+
+def joining_links(docs: np.ndarray, component: np.ndarray, shingled: np.ndarray, bounds: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Links between documents of different components; each one found joins two components."""
+    component, found = component.copy(), []
+    code = np.unique(shingled, return_inverse=True)[1]
+    present = np.zeros(len(shingled), bool)
+    sizes = np.diff(bounds)
+    for row in range(len(docs) - 1):
+        others = component[row + 1:] != component[row]
+        if others.any():
+            own, rest = code[bounds[row]:bounds[row + 1]], bounds[row + 1]
+            present[own] = True
+            shared = np.add.reduceat(present[code[rest:]], bounds[row + 1:-1] - rest, dtype=np.int64)
+            present[own] = False
+            alike = others & (100 * shared >= percent * (sizes[row] + sizes[row + 1:] - shared))
+            for other in (np.flatnonzero(alike) + row + 1).tolist():
+                if component[other] != component[row]:
+                    found.append((int(docs[row]), int(docs[other])))
+                    component[component == component[other]] = component[row]
+    return found
+
+
+def _links_within(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join components of the same group."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        shingled = rows["shingles"].combine_chunks()
+        bounds = np.concatenate([[0], np.cumsum(shingled.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        found = joining_links(rows["doc"].to_numpy(), rows["component"].to_numpy(), shingled.flatten().to_numpy(), bounds, percent)
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    own = split.withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
+    dealt = own.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    return (dealt.select("key", "doc", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+                 .join(sets, "doc").groupBy("key", "one", "two").applyInArrow(search, "a bigint, b bigint").distinct())
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80, halves: int = 10,
-                              per_half: int = 2, direct: int = 64) -> DataFrame:
+                              per_half: int = 2, block: int = 2_000_000) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reachable over links between
@@ -157,34 +208,32 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     Texts without words (null, empty, blank) have no shingles and link with
     nothing. Rows that repeat a doc_id count as one document with several
     texts. A null doc_id is kept, links with nothing and has a null component.
+    Tasks hold about two blocks of ``block`` shingles at a time.
     """
     signed = settle(signatures(docs, width, halves, per_half), "signatures")
-    sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = ["set_a", "set_b", "n_shingles"]
-    classes = sets.groupBy(equal).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    links = (sets.select("doc_id", *equal).join(classes.where("copies > 1"), equal)
-                 .where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    links = settle(links, "equal_sets")
-    firsts = sets.join(links.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-
-    sizes = firsts.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size")).dropDuplicates(["doc"])
-    active = settle(_groups(firsts).join(sizes, "doc"), "groups")
-    texts = settle(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-                       .join(active.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    components = None
-    while not active.isEmpty():
-        labelled = active.withColumn("component", F.col("doc")) if components is None else (
-            active.join(components.withColumnRenamed("node", "doc"), "doc", "left")
-                  .withColumn("component", F.coalesce("component", "doc")))
-        pairs, later = _candidates(settle(labelled, "labelled"), 0 if components is None else direct, percent)
-        links = links.unionByName(settle(similar_pairs(pairs, texts, width, percent), "links"))
-        active = settle(later, "groups")
-        components = settle(connected_components(links, "a", "b"), "components")
-    if components is None:
-        components = connected_components(links, "a", "b")
-    return (signed.select("doc_id", "n_shingles")
-                  .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    classes = settle(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(equal).agg(
+        F.min("doc_id").alias("doc"), F.any_value("left_keys").alias("left_keys"),
+        F.any_value("right_keys").alias("right_keys")).withColumnRenamed("n_shingles", "size"), "classes")
+    members = settle(signed.select("doc_id", *equal).join(
+        classes.select("set_a", "set_b", F.col("size").alias("n_shingles"), "doc"), equal, "left")
+        .select("doc_id", "n_shingles", "doc"), "members")
+    several = members.groupBy("doc_id").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
+    links = members.join(several.select("doc_id"), "doc_id").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
+
+    groups = settle(_groups(classes), "groups")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    links = settle(links.unionByName(similar_pairs(_with_one(groups, percent), texts, width, percent)), "links")
+    components = settle(connected_components(links, "a", "b"), "components")
+
+    split = settle(_split_groups(groups, components, block), "split_groups")
+    wanted = texts.join(split.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+    more = settle(_links_within(split, _sets(wanted, width), percent), "links_within")
+    if not more.isEmpty():
+        joined = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+        components = settle(connected_components(joined, "a", "b"), "components")
+    return (members.join(components.withColumnRenamed("node", "doc"), "doc", "left")
+                   .select("doc_id", "n_shingles", F.coalesce("component", "doc", "doc_id").alias("component_id")))
 
 
 def one_per_group(docs: DataFrame, **parameters) -> DataFrame:
