@@ -9,8 +9,9 @@ documents' own counts.
 
 With ``a`` the backoff weight and ``p1`` the word model, a token w after v
 costs ``log a(v) + log p1(w)``, plus a correction where the bigram (v, w) is
-known. The first two depend on single words, so only known bigrams need the
-large table.
+known. The end token is also the history of a text's first word, so every
+token is a history exactly once: ``log a + log p1`` can be summed over a
+document's distinct words, and only bigrams need the large table.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ from pyspark.sql import functions as F
 from ticketlake.llm.tokens import slices, word_hashes
 from ticketlake.session import settle, ship_package
 
-START, END = 1, 2
+END = 2
 EXACT_ABOVE = 5
-COUNTS_DDL = "doc_id bigint, train boolean, v bigint, w bigint, n bigint"
 
 
 def _counted(*columns: np.ndarray) -> list[np.ndarray]:
@@ -40,28 +40,30 @@ def _counted(*columns: np.ndarray) -> list[np.ndarray]:
     return [*(c[first] for c in columns), np.diff(np.append(first, len(order)))]
 
 
-def bigrams(docs: DataFrame, train: Column) -> DataFrame:
-    """Each document's distinct bigrams (v, w) with their counts; every token is the w of one bigram."""
+def ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """Each document's distinct tokens w (``order`` 1) or bigrams (v, w) (``order`` 2), and their counts n.
+
+    ``docs`` has doc_id and text. Every token is the w of one bigram.
+    """
     ship_package(docs.sparkSession)
+    names = ["v", "w"][2 - order:]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch.column(2)):
+            for start, texts in slices(batch.column(1)):
                 words, offsets = word_hashes(texts)
                 ends = offsets[1:] + np.arange(len(texts))
                 tokens = np.full(len(words) + len(texts), END, np.int64)
                 inner = np.ones(len(tokens), bool)
                 inner[ends] = False
                 tokens[inner] = words.view(np.int64)
-                before = np.concatenate([[START], tokens[:-1]])
-                before[np.concatenate([[0], ends[:-1] + 1])] = START
-                row, v, w, n = _counted(np.repeat(np.arange(len(texts)), np.diff(offsets) + 1), before, tokens)
-                ids = batch.slice(start, len(texts)).take(pa.array(row)) if len(row) else batch.slice(0, 0)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.column(0), ids.column(1), pa.array(v), pa.array(w), pa.array(n)], names=["doc_id", "train", "v", "w", "n"])
+                before = np.concatenate([[END], tokens[:-1]])
+                row, *found = _counted(np.repeat(np.arange(len(texts)), np.diff(offsets) + 1), *(before, tokens)[2 - order:])
+                ids = batch.column(0).slice(start, len(texts)).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], names=["doc_id", *names, "n"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), train.alias("train"), F.col("text").cast("string")).mapInArrow(
-        count, COUNTS_DDL)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        count, ", ".join(f"{name} bigint" for name in ["doc_id", *names, "n"]))
 
 
 def discounts(count_of_counts: dict[int, int]) -> dict[int, float]:
@@ -80,13 +82,13 @@ def discounts(count_of_counts: dict[int, int]) -> dict[int, float]:
 
 
 def fit(counts: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
-    """From :func:`bigrams` with train rows: word table, bigram table, number of tokens and of distinct ones.
+    """From the training documents' bigrams: word table, bigram table, number of tokens and of distinct ones.
 
     Words: w, p1 (log10), weight (log10 of the backoff weight of w as a history;
     null where it was none). Bigrams: v, w, gain (log10 of the bigram's
     probability over that of backing off).
     """
-    pairs = settle(counts.where("train").groupBy("v", "w").agg(F.sum("n").alias("c")), "bigram_counts")
+    pairs = settle(counts.groupBy("v", "w").agg(F.sum("n").alias("c")), "bigram_counts")
     words = settle(pairs.groupBy("w").agg(F.sum("c").alias("c")), "word_counts")
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     low = {r.c: r.n for r in pairs.where(f"c <= {EXACT_ABOVE + 1}").groupBy("c").agg(F.count("*").alias("n")).collect()}
@@ -113,16 +115,14 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     doc_id are scored together, and so are those without one. With no training
     rows every token is unknown and has probability one.
     """
-    counts = bigrams(docs, train)
-    words, table, total, distinct = fit(counts)
+    words, table, total, distinct = fit(ngrams(docs.where(train), 2))
     unknown = -float(np.log10(total + distinct + 1))
-    single = counts.join(words.select("w", "p1"), "w", "left").groupBy("doc_id").agg(
+    single = ngrams(docs, 1).join(words, "w", "left").groupBy("doc_id").agg(
         F.sum("n").alias("n_tokens"), F.sum(F.expr("IF(p1 IS NULL, 0, n)")).alias("n_known"),
-        F.sum(F.expr(f"n * coalesce(p1, {unknown!r}D)")).alias("base_score"))
-    backed = counts.join(words.where("weight IS NOT NULL").select(F.col("w").alias("v"), "weight"), "v")
-    more = (backed.select("doc_id", (F.col("n") * F.col("weight")).alias("more"))
-                  .unionByName(counts.join(table, ["v", "w"]).select("doc_id", (F.col("n") * F.col("gain")).alias("more")))
-                  .groupBy(F.col("doc_id").alias("id")).agg(F.sum("more").alias("more")))
-    return single.join(more, F.expr("doc_id <=> id"), "left").select(
+        F.sum(F.expr(f"n * coalesce(p1, {unknown!r}D)")).alias("base_score"),
+        F.sum(F.expr("n * coalesce(weight, 0D)")).alias("backed"))
+    gains = ngrams(docs, 2).join(table, ["v", "w"]).groupBy(F.col("doc_id").alias("id")).agg(
+        F.sum(F.expr("n * gain")).alias("gain"))
+    return single.join(gains, F.expr("doc_id <=> id"), "left").select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score",
-        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("score"))
+        (F.col("base_score") + F.col("backed") + F.coalesce("gain", F.lit(0.0))).alias("score"))
