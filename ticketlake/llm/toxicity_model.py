@@ -4,7 +4,8 @@ Each word is the sum of three hashed embeddings: of the word and of its first
 four and six bytes, which inflected forms share. Filters of several widths
 slide over the words; a document is described by each filter's strongest
 response, from which one layer gives the probability. Training uses a bounded
-sample of labelled rows on the driver; scoring runs on the executors over
+sample of labelled rows on the driver, to which the executors send six bytes a
+word; scoring runs on the executors over
 whole texts.
 """
 
@@ -39,6 +40,19 @@ def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, starts
 
 
+def packed_words(texts: pa.Array) -> list[bytes]:
+    """Each text's embedding rows, blank end included, as 16-bit bucket numbers."""
+    rows, starts = word_rows(texts)
+    buckets = (rows % BUCKETS).astype(np.uint16)
+    return [buckets[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+
+
+def unpacked(words: bytes) -> np.ndarray:
+    rows = np.frombuffer(words, np.uint16).reshape(-1, 3) + np.arange(3, dtype=np.int32) * BUCKETS
+    rows[-max(WIDTHS):] = 3 * BUCKETS
+    return rows
+
+
 @dataclass
 class ToxicityModel:
     """Weights, the two calibration numbers and a threshold per language ('' for all others)."""
@@ -63,9 +77,9 @@ class ToxicityModel:
         return words, np.hstack(found)
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        rows, starts = word_rows(texts)
-        if not len(texts):
-            return np.zeros(0)
+        return self.logits_of(*word_rows(texts)) if len(texts) else np.zeros(0)
+
+    def logits_of(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         best = np.maximum.reduceat(self.responses(rows)[1], starts[:-1], axis=0)
         return np.maximum(best + self.bias, 0) @ self.out + self.shift
 
@@ -78,9 +92,12 @@ def _descend(value: np.ndarray, grad: np.ndarray, seen: np.ndarray, rate: float)
     value -= rate * grad / np.sqrt(seen + 1e-8)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, size: int = 16, filters: int = 8, epochs: int = 8, batch: int = 64,
+def fit(texts: list[bytes], labels: np.ndarray, size: int = 16, filters: int = 8, epochs: int = 8, batch: int = 64,
         rate: float = 0.05, seed: int = 7) -> ToxicityModel:
-    """Train by AdaGrad on log loss; only a filter's strongest position passes gradients on."""
+    """Train by AdaGrad on log loss; only a filter's strongest position passes gradients on.
+
+    ``texts`` are packed words. Without any, all texts get the same low score.
+    """
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     words = draw(3 * BUCKETS + 1, size)
@@ -89,15 +106,15 @@ def fit(texts: pa.Array, labels: np.ndarray, size: int = 16, filters: int = 8, e
                       np.abs(draw(len(WIDTHS) * filters)) * 3, -2.0)
     seen = [np.zeros_like(x) for x in (m.words, *m.filters, m.bias, m.out)]
     seen_shift = 0.0
-    rows = []  # each text's positions, prepared in slices to keep the driver small
-    for _, part in slices(texts):
-        found, starts = word_rows(part)
-        rows += np.split(found, starts[1:-1])
+    if not texts:
+        m.out[:] = 0
+        return m
     for _ in range(epochs):
         order = rng.permutation(len(labels))
         for some in np.array_split(order, max(1, len(order) // batch)):
-            part = np.concatenate([rows[i] for i in some])
-            ends = np.cumsum([len(rows[i]) for i in some])
+            rows = [unpacked(texts[i]) for i in some]
+            part = np.concatenate(rows)
+            ends = np.cumsum([len(x) for x in rows])
             words, found = m.responses(part)
             at = np.array([a + found[a:b].argmax(0) for a, b in zip(np.append(0, ends[:-1]), ends)])
             best = np.take_along_axis(found, at, 0) + m.bias
@@ -128,14 +145,14 @@ def fit(texts: pa.Array, labels: np.ndarray, size: int = 16, filters: int = 8, e
     return m
 
 
-def calibrate(m: ToxicityModel, texts: pa.Array, labels: np.ndarray, langs: list, least: int = 20) -> None:
+def calibrate(m: ToxicityModel, texts: list[bytes], labels: np.ndarray, langs: list, least: int = 20) -> None:
     """Fit the probability's slope and offset, then each language's threshold, on rows not trained on.
 
     A threshold is the middle of the range of scores that separates the
     language's rows with fewest errors; with under ``least`` rows of either
     label, the threshold of all rows holds.
     """
-    raw = np.concatenate([np.zeros(0), *(m.logits(part) for _, part in slices(texts))])
+    raw = np.concatenate([np.zeros(0), *(m.logits_of(unpacked(words), np.zeros(2, np.int64)) for words in texts)])
     a, b = 1.0, 0.0
     for _ in range(50):  # Newton steps on log loss, held near the raw logits by a small penalty
         p = 1 / (1 + np.exp(-np.clip(a * raw + b, -30, 30)))
@@ -162,14 +179,24 @@ def calibrate(m: ToxicityModel, texts: pa.Array, labels: np.ndarray, langs: list
             m.thresholds[lang] = threshold(mine)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 6000, chars: int = 20_000_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, rows: int = 8000, chars: int = 40_000_000) -> ToxicityModel:
     """Train on at most ``rows`` rows of ``labels`` (doc_id, toxic); every fifth only calibrates."""
-    sample = labelled_sample(docs, labels, "toxic", rows, chars).toArrow()
-    texts, langs = sample["text"].combine_chunks(), sample["lang"].to_pylist()
+    ship_package(docs.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(batch.column(0)):
+                part = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([pa.array(packed_words(texts), pa.binary()), part.column(1), part.column(2)],
+                                                 names=["words", "lang", "label"])
+
+    sample = labelled_sample(docs, labels, "toxic", rows, chars).mapInArrow(pack, "words binary, lang string, label int").toArrow()
+    texts, langs = sample["words"].to_pylist(), sample["lang"].to_pylist()
     truth = sample["label"].to_numpy().astype(np.float32)
+    del sample
     later = np.arange(len(truth)) % 5 == 4
-    m = fit(texts.filter(pa.array(~later)), truth[~later])
-    calibrate(m, texts.filter(pa.array(later)), truth[later], [x for x, held in zip(langs, later) if held])
+    m = fit([x for x, held in zip(texts, later) if not held], truth[~later])
+    calibrate(m, [x for x, held in zip(texts, later) if held], truth[later], [x for x, held in zip(langs, later) if held])
     return m
 
 
