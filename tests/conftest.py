@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ticket_versions", "ticket_payloads", "id_pages", "ticket_report", "field_catalog", "sync_runs"]
+TABLES = ["ticket_versions", "ticket_payloads", "id_pages", "ticket_report", "field_catalog", "sync_runs",
+          "listing_attempts", "detail_attempts"]
 
 
 def data_root() -> str:

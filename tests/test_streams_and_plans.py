@@ -72,7 +72,8 @@ def test_stream_dedup_and_counts_restart(spark, sf001, split_feed):
 
 
 def test_one_pass_replay_equals_sequential_syncs(spark, sf001):
-    runs = tables.read_table(spark, sf001, tables.SYNC_RUNS).orderBy("as_of", "run_id").limit(6).collect()
+    log = tables.read_table(spark, sf001, tables.SYNC_RUNS)
+    runs = log.orderBy("as_of", "run_id").limit(6).collect()
     versions = tickets.load_versions(spark, sf001)
     catalog = tickets.load_catalog(spark, sf001)
     report = tables.read_table(spark, sf001, tables.TICKET_REPORT).select(*REPORT_NAMES)
@@ -80,12 +81,23 @@ def test_one_pass_replay_equals_sequential_syncs(spark, sf001):
     for r in runs:
         seen = versions.where(F.col("landed_at") < F.lit(r.started_at))
         expected = keyed_merge(expected, tickets.window_batch(seen, catalog, r.as_of, r.lookback_days))
-    run_df = spark.createDataFrame([(i, r.as_of, r.lookback_days, r.started_at) for i, r in enumerate(runs)],
-                                   "ord int, as_of date, lookback_days int, started_at timestamp_ntz")
-    got = keyed_merge(report, sync.replay_batch(versions, run_df, catalog))
+    first = spark.createDataFrame(runs, log.schema)
+    got = keyed_merge(report, sync.replay_batch(versions, first, catalog).select(*REPORT_NAMES))
     assert normalize(got.collect()) == normalize(expected.collect())
 
 
+def test_a_small_stream_batch_writes_only_its_own_rows(spark, sf001, split_feed):
+    root, staged = split_feed
+    work = _scratch(spark)
+    _land(root, staged, [1, 2, 3, 4])
+    streams.streaming_sync(spark, root, work)
+    before = spark.read.parquet(f"{work}/changes").count()
+    one = spark.read.parquet(os.path.join(sf001, "ticket_versions.parquet")).where("id IS NOT NULL AND id <> 0").limit(1)
+    one.write.mode("append").parquet(os.path.join(root, "ticket_versions.parquet"))
+    streams.streaming_sync(spark, root, work)
+    assert spark.read.parquet(f"{work}/changes").count() <= before + 1
+
+
 def test_resolution_model_beats_team_median_on_held_out_tickets(spark, sf001):
     state = tickets.ticket_current_state_frame(spark, sf001)
     resolved = state.where(F.col("resolved_in").isNotNull() & F.col("created_date").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import money, timestamps
 from ticketlake.plans import models
-from ticketlake.sources import payloads, ticket_api
+from ticketlake.sources import payloads
 
 
 def test_a_trailing_newline_is_no_timestamp(spark):
@@ -31,8 +31,27 @@ def test_only_one_complete_json_object_is_a_document(spark):
     assert [r.reason for r in payloads.classify(rows).orderBy("seq").collect()] == [None, None] + ["malformed"] * 6
 
 
-def test_timeouts_and_unreadable_bodies_are_retried():
-    assert {598, 599} <= set(ticket_api.TRANSIENT)
+def test_values_of_the_wrong_json_type_are_null_in_their_field_only(spark):
+    # A made-up document with a misfit in most fields.
+    body = """{"id": 5, "subject": 123, "status": true, "category": {"a": 1}, "urgency": "alta", "isDeleted": "true",
+               "slaSolutionTime": "7", "stoppedTime": 2.5, "lastUpdate": 20250101, "createdBy": "x",
+               "owner": {"id": 7, "businessName": "B", "personType": "x", "profileType": 3}, "tags": ["a", 1, null],
+               "clients": [{"id": "c"}, 5], "parentTickets": [{"id": "4"}, {"id": 4}],
+               "customFieldValues": [{"customFieldId": 9, "value": 4, "items": [{"customFieldItem": "i"}, 3]}]}"""
+    rows = spark.createDataFrame([(1, None, 200, body)], "seq bigint, fetched_at timestamp_ntz, http_status int, payload string")
+    doc = payloads.accepted_documents(rows).first().asDict(recursive=True)
+    assert {k: v for k, v in doc.items() if v is not None} == {
+        "seq": 1, "id": 5, "urgency": "alta", "tags": ["a", None, None],
+        "owner": {"id": None, "businessName": "B", "email": None, "phone": None, "personType": None, "profileType": 3},
+        "clients": [{"id": "c", "businessName": None, "email": None, "phone": None, "personType": None,
+                     "profileType": None}, None],
+        "parentTickets": [{"id": None}, {"id": 4}],
+        "customFieldValues": [{"customFieldId": 9, "value": None, "items": [{"customFieldItem": "i"}, None]}]}
+
+
+def test_a_repeated_key_keeps_the_document(spark):
+    rows = spark.createDataFrame([(1, 200, '{"id": 1, "id": 2}')], "seq int, http_status int, payload string")
+    assert payloads.classify(rows).first().reason is None
 
 
 def test_models_take_any_number_of_attribute_values(spark):

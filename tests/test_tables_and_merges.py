@@ -13,8 +13,7 @@ from conftest import normalize
 from ticketlake.operators.graph import connected_components
 from ticketlake.operators.merge import guarded_merge, keyed_merge, merge_counts
 from ticketlake.plans import ingest, sync
-from ticketlake.sources import listing, payloads
-from ticketlake.sources.snapshots import SnapshotTable
+from ticketlake.sources import listing, payloads, tables
 
 ROWS = "id bigint, a string, b int"
 
@@ -43,22 +42,21 @@ def test_guarded_merge_keeps_newer_rows(spark):
     assert normalize(merged.collect()) == normalize([(1, "new", 6), (2, "keep", 9), (3, "fill", 1), (4, "add", 0)])
 
 
-def test_snapshot_commit_is_atomic(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "t"))
-    table.commit(spark.createDataFrame([(1, "a", 1)], ROWS))
-    before = table.current_paths()
+def test_appending_the_same_rows_again_adds_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    first = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], ROWS)
+    assert tables.append_new(first, path, "id").count() == 2
+    again = tables.append_new(spark.createDataFrame([(2, "other", 0), (3, "c", None)], ROWS), path, "id")
+    assert normalize(again.collect()) == normalize([(1, "a", 1), (2, "b", 2), (3, "c", None)])
 
-    def broken(x):
-        raise ValueError("boom")
 
-    bad = spark.createDataFrame([(2, "b", 2)], ROWS).select(
-        "id", F.udf(broken, "string")("a").alias("a"), "b")
+def test_a_failed_append_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "t")
+    tables.append_new(spark.createDataFrame([(1, "a", 1)], ROWS), path, "id")
+    bad = spark.createDataFrame([(2, "b", 2)], ROWS).withColumn("a", F.raise_error(F.lit("made to fail")).cast("string"))
     with pytest.raises(Exception):
-        table.commit(bad)
-    assert table.current_paths() == before
-    assert [tuple(r) for r in table.read().collect()] == [(1, "a", 1)]
-    table.append(spark.createDataFrame([(3, "c", 3)], ROWS))
-    assert normalize(table.read().collect()) == normalize([(1, "a", 1), (3, "c", 3)])
+        tables.append_new(bad, path, "id")
+    assert [tuple(r) for r in tables.open_table(spark, path, ROWS).collect()] == [(1, "a", 1)]
 
 
 def test_payload_classification(spark):
@@ -144,12 +142,15 @@ def test_connected_components_match_union_find(spark):
 
 
 def test_replay_resumes_to_the_same_table(spark, sf001):
-    work_a = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir").rsplit("/", 1)[0])
-    work_b = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir").rsplit("/", 1)[0])
-    full = sync.replay_into(spark, sf001, work_a, runs_per_step=20)
-    sync.replay_into(spark, sf001, work_b, runs_per_step=20, stop_after_steps=1)
-    resumed = sync.replay_into(spark, sf001, work_b, runs_per_step=20)
+    scratch = os.path.dirname(spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(dir=scratch)
+    full = sync.schedule_replay(spark, sf001)
+    sync.schedule_replay(spark, sf001, work, runs_per_step=20, steps=1)
+    assert spark.read.parquet(f"{work}/completed").count() == 20
+    resumed = sync.schedule_replay(spark, sf001, work, runs_per_step=20)
     assert normalize(full.collect()) == normalize(resumed.collect())
+    runs = spark.read.parquet(f"{work}/completed")
+    assert runs.count() == runs.distinct().count() == tables.read_table(spark, sf001, tables.SYNC_RUNS).count()
 
 
 def test_salted_dimension_join_equals_broadcast(spark):

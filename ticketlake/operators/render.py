@@ -9,6 +9,8 @@ Python, whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ticketlake.functions.common import alias, ref
@@ -86,8 +88,8 @@ def report_column_sql(catalog: list[CatalogField], answers: dict[str, str]) -> l
     return [alias(f"CAST({exprs[n]} AS {REPORT_TYPES[n].upper()})", n) for n in REPORT_NAMES]
 
 
-def render_report(docs: DataFrame, catalog: list[CatalogField]) -> DataFrame:
-    """Documents (one per ticket) -> the 51-column report.
+def render_report(docs: DataFrame, catalog: list[CatalogField], beside: Sequence[str] = ()) -> DataFrame:
+    """Documents -> the 51-column report, after the columns named ``beside``.
 
     Intermediate values that several columns read (the cleaned tag text, each
     custom field's answer and cleaning steps) are computed once in their own
@@ -96,7 +98,7 @@ def render_report(docs: DataFrame, catalog: list[CatalogField]) -> DataFrame:
     mapping = report_mapping(catalog)
     used = {out: f for out, f in mapping.items() if out in CUSTOM_REPORT_COLUMNS}
     answers = {out: f"__cf_{out}" for out in used}
-    inputs = docs.selectExpr(*[ref(c) for c in REPORT_INPUTS], alias(clean_tags_sql("`tags`"), TAGS_TEXT))
+    inputs = docs.selectExpr(*[ref(c) for c in [*beside, *REPORT_INPUTS]], alias(clean_tags_sql("`tags`"), TAGS_TEXT))
     with_answers = custom_field_values(inputs, {answers[o]: f.field_id for o, f in used.items()})
     chains = {}
     for out, f in used.items():
@@ -105,4 +107,4 @@ def render_report(docs: DataFrame, catalog: list[CatalogField]) -> DataFrame:
         elif f.kind == KIND_DATE:
             chains[answers[out]] = (answers[out], [blank_to_null_sql, custom_local_date_sql])
     cleaned = apply_steps(with_answers, chains) if chains else with_answers
-    return cleaned.selectExpr(*report_column_sql(catalog, answers))
+    return cleaned.selectExpr(*[ref(c) for c in beside], *report_column_sql(catalog, answers))

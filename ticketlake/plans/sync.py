@@ -1,11 +1,10 @@
 """Keeping the report table up to date: merges, the daily lookback sync and
 the replay of the run log.
 
-The report table is a ``SnapshotTable``: each sync writes the merged table as
-a new snapshot and only then moves the table's pointer, so a failed write
-leaves the previous snapshot current and the snapshot being read is never
-overwritten. Counts of inserted, updated and unchanged rows are written
-beside each snapshot.
+Tables are plain Parquet written by Spark, and no table is ever overwritten:
+the lookback sync writes the merged report as a new table, and the replay
+appends the rows its runs changed to a table of changes, from which the newest
+row per ticket is taken on reading. A failed write leaves what was there.
 """
 
 from __future__ import annotations
@@ -20,25 +19,23 @@ from ticketlake.operators.joins import join_dimension
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.merge import keyed_merge, merge_counts
 from ticketlake.operators.render import render_report
-from ticketlake.operators.versions import LAST_UPDATE_TS, valid_id, with_last_update
+from ticketlake.operators.versions import LAST_UPDATE_TS, last_update_prefilter, valid_id, with_last_update
 from ticketlake.plans.tickets import (
     DEFAULT_AS_OF,
-    RENDER_COLUMNS,
     LOOKBACK_DAYS,
+    RENDER_COLUMNS,
     load_catalog,
     load_versions,
     ticket_current_state_frame,
     ticket_snapshot_frame,
 )
-from ticketlake.schema import REPORT_NAMES
+from ticketlake.schema import REPORT_DDL, REPORT_NAMES
 from ticketlake.session import new_workspace
 from ticketlake.sources import tables
-from ticketlake.sources.snapshots import SnapshotTable
 
-# sync_runs is one row per daily run; far more than this is not a run log.
-MAX_RUNS = 100_000
-# Bound on (run, covered day) pairs a run log may expand to.
-MAX_RUN_DAYS = 5_000_000
+# What decides which of a ticket's changed rows holds: the run, then the version.
+CHANGE_ORDER = ["run_as_of", "run_id", LAST_UPDATE_TS, "seq"]
+CHANGES_DDL = f"run_as_of date, run_id bigint, {LAST_UPDATE_TS} timestamp_ntz, seq bigint, {REPORT_DDL}"
 
 
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,100 +52,72 @@ def merge_counts_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT
     return merge_counts(_report(spark, tables_dir), ticket_snapshot_frame(spark, tables_dir, as_of))
 
 
-def sync_into(table: SnapshotTable, batch: DataFrame, label: str) -> DataFrame:
-    """Merge ``batch`` into the table's current snapshot and commit the result.
-
-    The batch is written first, so it is computed once even though both the
-    merge and the counts read it. The counts are stored next to the new
-    snapshot. Returns the committed table.
-    """
-    spark = batch.sparkSession
-    staged = SnapshotTable(spark, f"{table.root}/_batches/{label}")
-    staged.commit(batch)
-    batch = staged.read()
-    target = table.read()
-    counts = merge_counts(target, batch)
-    SnapshotTable(spark, f"{table.root}/_counts/{label}").commit(counts.coalesce(1))
-    table.commit(keyed_merge(target, batch), label)
-    return table.read()
-
-
 def lookback_sync(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF,
                   lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Daily sync: re-read the last ``lookback_days + 1`` local days of changes
-    and upsert them into the report table by id (a new snapshot)."""
-    table = SnapshotTable(spark, new_workspace(spark, "report"))
-    table.adopt(tables.table_path(tables_dir, tables.TICKET_REPORT))
-    batch = ticket_snapshot_frame(spark, tables_dir, as_of, lookback_days)
-    return sync_into(table, batch, f"asof-{as_of.isoformat()}")
+    and upsert them into the report table by id.
+
+    Writes three new tables: the batch (so that it is computed once), the
+    counts of inserted, updated and unchanged rows, and the merged report.
+    """
+    work = new_workspace(spark, "lookback_sync")
+    report = _report(spark, tables_dir)
+    batch = tables.write_table(ticket_snapshot_frame(spark, tables_dir, as_of, lookback_days), f"{work}/batch")
+    tables.write_table(merge_counts(report, batch), f"{work}/counts")
+    return tables.write_table(keyed_merge(report, batch), f"{work}/report")
 
 
-def _runs(spark: SparkSession, tables_dir: str) -> list:
-    runs = tables.read_table(spark, tables_dir, tables.SYNC_RUNS).select(
-        "run_id", "as_of", "lookback_days", "started_at").orderBy("as_of", "run_id")
-    rows = runs.limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"sync_runs has more than {MAX_RUNS} runs")
-    if sum(r.lookback_days + 1 for r in rows) > MAX_RUN_DAYS:
-        raise ValueError(f"sync_runs covers more than {MAX_RUN_DAYS} run-days")
-    return rows
+def runs_by_day(runs: DataFrame) -> DataFrame:
+    """Per covered local day its runs, last one first: (day, runs)."""
+    days = F.explode(F.sequence(F.date_sub("as_of", F.col("lookback_days")), F.col("as_of")))
+    run = F.struct(F.col("as_of").alias("run_as_of"), "run_id", "started_at")
+    return runs.select(days.alias("day"), run.alias("run")).groupBy("day").agg(
+        F.sort_array(F.collect_list("run"), asc=False).alias("runs"))
 
 
 def replay_batch(versions: DataFrame, runs: DataFrame, catalog) -> DataFrame:
-    """What a sequence of lookback runs leaves behind, computed in one pass.
-
-    A run ``r`` upserts, for every id changed in its window and landed before
-    it started, that id's latest such version. Applying runs in order, an id
-    ends with the row of the *last* run that touched it, rendered from that
-    run's latest version: the greatest ``(run order, lastUpdate, seq)``. Each
-    version meets the runs whose window covers its local day through an
-    equi-join on that day; the run-day table has one row per run and covered
-    day and is broadcast when small (salted join otherwise, as days are few).
+    """The rows that a sequence of lookback runs leaves behind, in one pass.
+
+    A run upserts, for every id changed in its window and landed before it
+    started, that id's latest such version. An id thus ends with the row of
+    the last run that touched it. A version can only matter to the last run
+    that sees it, and that run is the first fit in the list of its local day;
+    so no version is ever copied, and the greatest ``CHANGE_ORDER`` wins.
     """
-    run_days = runs.select(
-        "ord", "started_at",
-        F.explode(F.sequence(F.date_sub("as_of", F.col("lookback_days")), F.col("as_of"))).alias("day"))
     v = with_last_update(versions).where(valid_id() & F.col(LAST_UPDATE_TS).isNotNull())
-    v = v.withColumn("day", to_local_date(LAST_UPDATE_TS))
-    hit = join_dimension(v, run_days, ["day"], spread_by="seq").where(F.col("landed_at") < F.col("started_at"))
-    latest = latest_per_key(hit, "id", order=["ord", LAST_UPDATE_TS, "seq"], keep=RENDER_COLUMNS)
-    return render_report(latest, catalog)
+    seen = join_dimension(v.withColumn("day", to_local_date(LAST_UPDATE_TS)), runs_by_day(runs), ["day"],
+                          spread_by="seq")
+    last = seen.withColumn("run", F.expr("get(filter(runs, r -> r.started_at > landed_at), 0)")).where("run IS NOT NULL")
+    last = last.withColumns({"run_as_of": F.col("run.run_as_of"), "run_id": F.col("run.run_id")})
+    newest = latest_per_key(last, "id", order=CHANGE_ORDER, keep=[*CHANGE_ORDER, *RENDER_COLUMNS])
+    return render_report(newest, catalog, beside=CHANGE_ORDER)
 
 
-def schedule_replay(spark: SparkSession, tables_dir: str, runs_per_step: int = 30) -> DataFrame:
+def schedule_replay(spark: SparkSession, tables_dir: str, work: str | None = None,
+                    runs_per_step: int | None = None, steps: int | None = None) -> DataFrame:
     """Replay the run log (stopped and failed runs redone) over the stored
     report and return the table after the last run.
 
-    Runs are applied in ``as_of`` order, ``runs_per_step`` at a time; each
-    step commits a snapshot and records its last run in a progress file, and
-    a restarted replay (same workspace) resumes after the last recorded run.
+    Outstanding runs are applied in ``as_of`` order, all at once or
+    ``runs_per_step`` at a time, for at most ``steps`` steps. Under ``work`` (a
+    new folder by default) each step appends its rows to ``changes`` and then
+    its runs to ``completed``. Called again with the same folder, the replay
+    goes on with the first run not recorded there; if it broke off between the
+    two writes, that step's rows come twice, which changes no result.
     """
-    work = new_workspace(spark, "schedule_replay")
-    return replay_into(spark, tables_dir, work, runs_per_step)
-
-
-def replay_into(spark: SparkSession, tables_dir: str, work: str, runs_per_step: int = 30,
-                stop_after_steps: int | None = None) -> DataFrame:
-    """The replay on a given workspace; resumable. ``stop_after_steps`` ends
-    early after that many steps (to exercise a restart)."""
-    table = SnapshotTable(spark, f"{work}/report")
-    if not table.exists():
-        table.adopt(tables.table_path(tables_dir, tables.TICKET_REPORT))
-    progress = table.read_text_file("_PROGRESS")
-    done = int(progress) if progress else 0
-    runs = _runs(spark, tables_dir)
-    versions = load_versions(spark, tables_dir)
-    catalog = load_catalog(spark, tables_dir)
-    steps = 0
-    for start in range(done, len(runs), runs_per_step):
-        chunk = runs[start:start + runs_per_step]
-        chunk_df = spark.createDataFrame(
-            [(start + i, r.as_of, r.lookback_days, r.started_at) for i, r in enumerate(chunk)],
-            "ord int, as_of date, lookback_days int, started_at timestamp_ntz")
-        batch = replay_batch(versions, chunk_df, catalog)
-        sync_into(table, batch, f"runs-{start:06d}")
-        table.write_text_file("_PROGRESS", str(start + len(chunk)))
-        steps += 1
-        if stop_after_steps is not None and steps >= stop_after_steps:
+    work = work or new_workspace(spark, "schedule_replay")
+    log = tables.read_table(spark, tables_dir, tables.SYNC_RUNS)
+    versions, catalog = load_versions(spark, tables_dir), load_catalog(spark, tables_dir)
+    while steps is None or steps > 0:
+        completed = tables.open_table(spark, f"{work}/completed", "run_id bigint")
+        runs = log.join(completed, "run_id", "left_anti").orderBy("as_of", "run_id")
+        if runs.isEmpty():
             break
-    return table.read()
+        runs = runs.limit(runs_per_step) if runs_per_step else runs
+        first, last = runs.agg(F.min(F.date_sub("as_of", F.col("lookback_days"))), F.max("as_of")).first()
+        covered = versions.where(last_update_prefilter(last, (last - first).days))
+        replay_batch(covered, runs, catalog).write.mode("append").parquet(f"{work}/changes")
+        runs.select("run_id").write.mode("append").parquet(f"{work}/completed")
+        steps = None if steps is None else steps - 1
+    changes = tables.open_table(spark, f"{work}/changes", CHANGES_DDL)
+    return keyed_merge(_report(spark, tables_dir), latest_per_key(changes, "id", CHANGE_ORDER, REPORT_NAMES[1:]))

@@ -28,7 +28,6 @@ from ticketlake.operators.versions import (
 from ticketlake.schema import DOCUMENT_FIELDS, validate_documents
 from ticketlake.session import new_workspace
 from ticketlake.sources import tables
-from ticketlake.sources.snapshots import write_snapshot
 
 # Run date used when a job is called without one.
 DEFAULT_AS_OF = date(2025, 7, 15)
@@ -73,15 +72,9 @@ def load_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_documents(tables.read_table(spark, tables_dir, tables.TICKET_VERSIONS))
 
 
-_CATALOGS: dict[tuple[str, str], list[CatalogField]] = {}
-
-
 def load_catalog(spark: SparkSession, tables_dir: str) -> list[CatalogField]:
-    """The resolved field catalog, read once per application and folder."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _CATALOGS:
-        _CATALOGS[key] = collect_catalog(tables.read_table(spark, tables_dir, tables.FIELD_CATALOG))
-    return _CATALOGS[key]
+    """The resolved field catalog."""
+    return collect_catalog(tables.read_table(spark, tables_dir, tables.FIELD_CATALOG))
 
 
 def ticket_snapshot_frame(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF,
@@ -101,10 +94,10 @@ def ticket_snapshot(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_
     """Tickets changed in the eight local days ending ``as_of``, one report row
     each, written as a new table snapshot and returned read back."""
     batch = ticket_snapshot_frame(spark, tables_dir, as_of, lookback_days)
-    return write_snapshot(spark, batch, new_workspace(spark, "ticket_snapshot"), as_of.isoformat())
+    return tables.write_table(batch, new_workspace(spark, "ticket_snapshot"))
 
 
 def ticket_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every ticket over the whole feed, written as a table."""
     state = ticket_current_state_frame(spark, tables_dir)
-    return write_snapshot(spark, state, new_workspace(spark, "ticket_current_state"))
+    return tables.write_table(state, new_workspace(spark, "ticket_current_state"))

@@ -1,71 +1,69 @@
 """Connector for the remote ticket API.
 
-Two reads, both distributed over executors:
+Two reads, both spread over executors, and both giving one row per try in the
+layout of ``listing_attempts`` and ``detail_attempts``:
 
-* **Changed-id listing** - a Python Data Source (``format("ticket_listing")``).
-  The driver only cuts the window into time slices; each slice is one input
-  partition whose reader pages with ``$skip``/``$top`` until an empty page.
-  A failed page is retried with bounded exponential backoff and, if it keeps
-  failing, the task fails (a partial listing is never passed on as complete).
-* **Detail fetch** - ``mapInPandas`` over the distinct listed ids, so requests
-  spread over tasks; each request has a timeout and bounded retries, and a
-  permanent failure becomes an error row instead of stopping the job.
+* **Changed-id listing** - ``spark.read.format("ticket_listing")``. The driver
+  only cuts the window into time slices; each slice is one input partition,
+  paged with ``$skip``/``$top`` until an empty page.
+* **Detail fetch** - ``mapInPandas`` over the distinct listed ids.
+
+Every request has a timeout and a bounded number of tries. No failure stops the
+job or hides: each try is a row, and ``sources.attempts`` decides what came of
+it. Write the rows once and work on those, because a retried task, or a second
+action on the same frame, asks the API again.
 
 The access token is sent as the API's ``token`` parameter; requested URLs never
 appear in errors or logs.
-Responses are meant to be landed once (``ticket_payloads`` / ``id_pages``)
-and transformed from there, because a retried task calls the API again.
-
-Transports are pluggable: ``http`` talks to the API; ``recorded`` replays
-listing responses landed earlier (``id_pages``) in the order they were
-recorded, which exercises paging and retries offline.
 """
 
 from __future__ import annotations
 
 import json
+import random
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ticketlake.operators.versions import valid_id
 from ticketlake.session import ship_package
+from ticketlake.sources.attempts import ANSWERED, MAX_TRIES, PASSING_REFUSALS
 
-LISTING_DDL = ("slice_start timestamp_ntz, slice_end timestamp_ntz, skip int, position int, id bigint, "
-               "requests int")
-DETAIL_DDL = "id bigint, fetched_at timestamp_ntz, http_status int, attempts int, payload string, error string"
-# 598 and 599 stand for an unreadable body and for a timeout or network error.
-TRANSIENT = (408, 425, 429, 500, 502, 503, 504, 598, 599)
+LISTING_DDL = ("request_id bigint, slice_start timestamp_ntz, slice_end timestamp_ntz, skip int, page_size int, "
+               "attempt int, requested_at timestamp_ntz, http_status int, ids array<struct<id:bigint>>")
+DETAIL_DDL = ("request_id bigint, ticket_id bigint, attempt int, requested_at timestamp_ntz, http_status int, "
+              "payload string")
+# A slice whose pages keep failing is left after so many in a row.
+FAILED_PAGES_IN_A_ROW = 3
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    attempts: int = 5
+    tries: int = MAX_TRIES
     backoff_s: float = 1.0
     max_backoff_s: float = 60.0
 
     def wait(self, attempt: int) -> float:
-        return min(self.backoff_s * (2 ** attempt), self.max_backoff_s)
-
-
-class ApiError(RuntimeError):
-    """A request that failed for good; the message never carries the token."""
-
+        return min(self.backoff_s * (2 ** (attempt - 1)), self.max_backoff_s)
 
-# -- transports ----------------------------------------------------------------------
 
 class HttpTransport:
-    """Plain HTTP with a timeout; the token is a request parameter."""
+    """Plain HTTP with a timeout; the token is a request parameter.
+
+    Both calls give (status, answer); the status is None if no usable answer came.
+    """
 
     def __init__(self, base_url: str, token: str | None, timeout_s: float = 30.0):
         self.base_url, self.token, self.timeout_s = base_url, token, timeout_s
 
-    def _get(self, params: dict) -> tuple[int, str | None]:
+    def _get(self, params: dict) -> tuple[int | None, str | None]:
         token = {"token": self.token} if self.token else {}
         req = urllib.request.Request(f"{self.base_url}?{urllib.parse.urlencode(token | params)}")
         try:
@@ -73,60 +71,38 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as e:
             return e.code, None
-        except (urllib.error.URLError, TimeoutError, OSError):
-            return 599, None
+        except (OSError, ValueError):
+            return None, None
 
-    def list_page(self, start: datetime, end: datetime, skip: int, top: int) -> tuple[int, list | None]:
+    def list_page(self, start: datetime, end: datetime, skip: int, top: int) -> tuple[int | None, list | None]:
         flt = f"lastUpdate ge {start.isoformat()}Z and lastUpdate le {end.isoformat()}Z"
         status, body = self._get({"$filter": flt, "$select": "id", "$orderby": "id", "$skip": skip, "$top": top})
-        if status != 200:
+        if status != ANSWERED:
             return status, None
         try:
-            return status, json.loads(body)
+            return status, list(json.loads(body))
         except (TypeError, ValueError):
-            return 598, None
+            return None, None
 
-    def get_document(self, ticket_id: int) -> tuple[int, str | None]:
+    def get_document(self, ticket_id: int) -> tuple[int | None, str | None]:
         return self._get({"id": ticket_id})
 
 
-class RecordedListing:
-    """Replays landed listing responses: the n-th request for (slice, skip)
-    gets the n-th recorded response for it; beyond the record, an empty page."""
-
-    def __init__(self, path: str, slice_start: datetime):
-        import pyarrow.parquet as pq
-
-        t = pq.read_table(path, columns=["request_id", "slice_start", "skip", "http_status", "ids"],
-                          filters=[("slice_start", "=", slice_start)])
-        t = t.sort_by("request_id")
-        self._queue: dict[int, list] = {}
-        for row in t.to_pylist():
-            self._queue.setdefault(row["skip"], []).append(row)
+def _repeat(ask: Callable[[], tuple[int | None, object]], policy: RetryPolicy) -> Iterator[tuple]:
+    """(request_id, attempt, requested_at, status, answer) of every try of one request."""
+    for attempt in range(1, policy.tries + 1):
+        at = datetime.now(timezone.utc).replace(tzinfo=None)
+        status, answer = ask()
+        # Microseconds since 1970 and twelve random bits: ids grow with time and hardly ever meet.
+        micros = (at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        yield (micros << 12) | random.getrandbits(12), attempt, at, status, answer
+        if status is not None and status < 500 and status not in PASSING_REFUSALS:
+            return
+        if attempt < policy.tries:
+            time.sleep(policy.wait(attempt))
 
-    def list_page(self, start, end, skip, top):
-        queue = self._queue.get(skip)
-        if not queue:
-            return 200, []
-        row = queue.pop(0)
-        if row["http_status"] != 200:
-            return row["http_status"], None
-        return 200, row["ids"] or []
 
-
-class RecordedDocuments:
-    """Replays landed detail responses handed in with the ids: the recorded
-    body with status 200, or a permanent 404 when none was landed."""
-
-    def __init__(self, bodies: dict):
-        self._bodies = bodies
-
-    def get_document(self, ticket_id: int):
-        body = self._bodies.get(ticket_id)
-        return (200, body) if body is not None else (404, None)
-
-
-# -- listing data source --------------------------------------------------------------
+# -- listing ---------------------------------------------------------------------------
 
 @dataclass(frozen=True)
 class SlicePartition(InputPartition):
@@ -145,53 +121,41 @@ def cut_slices(start: datetime, end: datetime, hours: int) -> list[tuple[datetim
     return out
 
 
+def list_slice(transport, start: datetime, end: datetime, top: int, policy: RetryPolicy) -> Iterator[tuple]:
+    """Every try at the pages of one slice, up to its empty page. A failed page
+    doesn't end the slice, but several in a row do."""
+    skip = failed = 0
+    while failed < FAILED_PAGES_IN_A_ROW:
+        status = page = None
+        for request_id, attempt, at, status, page in _repeat(
+                lambda: transport.list_page(start, end, skip, top), policy):
+            ids = None if page is None else [(e.get("id"),) if isinstance(e, dict) else None for e in page]
+            yield request_id, start, end, skip, top, attempt, at, status, ids
+        if status == ANSWERED and not page:
+            return
+        failed = 0 if status == ANSWERED else failed + 1
+        skip += top
+
+
 class ListingReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
     def partitions(self):
         o = self.options
-        if "recorded_slices" in o:
-            bounds = [tuple(datetime.fromisoformat(x) for x in pair.split("/"))
-                      for pair in o["recorded_slices"].split(",") if pair]
-        else:
-            bounds = cut_slices(datetime.fromisoformat(o["start"]), datetime.fromisoformat(o["end"]),
-                                int(o.get("slice_hours", "6")))
+        bounds = cut_slices(datetime.fromisoformat(o["start"]), datetime.fromisoformat(o["end"]),
+                            int(o.get("slice_hours", "6")))
         return [SlicePartition(s, e) for s, e in bounds]
 
-    def _transport(self, part: SlicePartition):
-        o = self.options
-        if o.get("transport", "http") == "recorded":
-            return RecordedListing(o["path"], part.start)
-        return HttpTransport(o["url"], o.get("token"), float(o.get("timeout_s", "30")))
-
     def read(self, partition: SlicePartition):
         o = self.options
-        policy = RetryPolicy(int(o.get("attempts", "5")), float(o.get("backoff_s", "1.0")))
-        top = int(o.get("page_size", "20"))
-        transport = self._transport(partition)
-        skip, requests = 0, 0
-        while True:
-            for attempt in range(policy.attempts):
-                status, page = transport.list_page(partition.start, partition.end, skip, top)
-                requests += 1
-                if status == 200 and page is not None:
-                    break
-                if attempt + 1 < policy.attempts:
-                    time.sleep(policy.wait(attempt))
-            else:
-                raise ApiError(f"listing slice {partition.start.isoformat()} failed at skip {skip} "
-                               f"(last status {status})")
-            if not page:
-                return
-            for pos, entry in enumerate(page, start=1):
-                ticket_id = entry.get("id") if isinstance(entry, dict) else None
-                yield (partition.start, partition.end, skip, pos, ticket_id, requests)
-            skip += top
+        transport = HttpTransport(o["url"], o.get("token"), float(o.get("timeout_s", "30")))
+        policy = RetryPolicy(int(o.get("tries", MAX_TRIES)), float(o.get("backoff_s", "1.0")))
+        yield from list_slice(transport, partition.start, partition.end, int(o.get("page_size", "20")), policy)
 
 
 class TicketListingSource(DataSource):
-    """``spark.read.format("ticket_listing")``: ids changed in a window."""
+    """``spark.read.format("ticket_listing")``: tries at listing the ids changed in a window."""
 
     @classmethod
     def name(cls) -> str:
@@ -213,38 +177,29 @@ def read_listing(spark: SparkSession, options: dict) -> DataFrame:
 
 # -- detail fetch -----------------------------------------------------------------------
 
-def fetch_documents(ids: DataFrame, transport_factory, policy: RetryPolicy = RetryPolicy(),
+def fetch_documents(ids: DataFrame, make_transport: Callable[[], object], policy: RetryPolicy = RetryPolicy(),
                     partitions: int | None = None) -> DataFrame:
-    """Fetch each id's document on the executors.
+    """Every try at the document of every distinct valid ``id``.
 
-    ``transport_factory(batch)`` is called once per Arrow batch with the
-    batch's rows (a pandas frame of ``ids``' columns), so a transport can use
-    per-id context carried in extra columns. ``partitions`` caps the number
-    of concurrent tasks, which is how the request rate is bounded.
+    ``make_transport()`` is called once per task. ``partitions`` sets the number
+    of tasks, and with it how many requests run at once.
     """
     ship_package(ids.sparkSession)
-    distinct = ids.where("id IS NOT NULL AND id <> 0").dropDuplicates(["id"])
+    distinct = ids.where(valid_id()).select("id").distinct()
     if partitions:
         distinct = distinct.repartition(partitions, "id")
 
     def fetch(batches):
         import pandas as pd
 
+        transport = make_transport()
         for batch in batches:
-            transport = transport_factory(batch)
-            rows = []
-            for ticket_id in batch["id"].tolist():
-                status, body, attempts = 0, None, 0
-                for attempt in range(policy.attempts):
-                    attempts += 1
-                    status, body = transport.get_document(int(ticket_id))
-                    if status == 200 or status not in TRANSIENT:
-                        break
-                    if attempt + 1 < policy.attempts:
-                        time.sleep(policy.wait(attempt))
-                ok = status == 200
-                rows.append((int(ticket_id), datetime.now(timezone.utc).replace(tzinfo=None), int(status), attempts,
-                             body if ok else None, None if ok else f"http {status} after {attempts} attempts"))
-            yield pd.DataFrame(rows, columns=["id", "fetched_at", "http_status", "attempts", "payload", "error"])
+            rows = [(request_id, ticket, attempt, at, status, body)
+                    for ticket in map(int, batch["id"])
+                    for request_id, attempt, at, status, body in _repeat(
+                        lambda: transport.get_document(ticket), policy)]
+            frame = pd.DataFrame(rows, columns=["request_id", "ticket_id", "attempt", "requested_at", "http_status",
+                                                "payload"])
+            yield frame.astype({"http_status": "Int32"})
 
     return distinct.mapInPandas(fetch, DETAIL_DDL)
