@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm import (
     benchmark_leaks,
+    collocations,
+    hard_negatives,
     katz_model,
     license_votes,
     near_duplicates,
@@ -19,6 +21,7 @@ from ticketlake.llm import (
     repeated_passages,
     secret_owners,
     sentencepieces,
+    simhashes,
     toxicity_model,
 )
 from ticketlake.llm.columns import plain_words
@@ -124,3 +127,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = katz_model.score(read_table(spark, tables_dir, "documents"), F.coalesce(_fold(7) != 2, F.lit(True)))
     return found.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def cohesive_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most cohesive phrases of every language, with the counts behind their scores."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def hard_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. A seventh of the labels is shifted by one, as if mislabelled."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    shifted = rows.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.hard_negatives(shifted, F.col("vec_id") % 100 == 0)
+
+
+def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in at most two of 64 bits."""
+    found = simhashes.simhash_components(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
