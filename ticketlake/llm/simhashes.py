@@ -34,7 +34,7 @@ BITS = 64
 MAX_DIFFERING = 2
 # Larger groups are split.
 GROUP_SIZE = 2048
-HASHES_AT_ONCE = 1 << 20
+HASHES_AT_ONCE = 1 << 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
