@@ -16,6 +16,7 @@ from ticketlake.operators.merge import keyed_merge
 from ticketlake.plans import models, sync, tickets
 from ticketlake.schema import REPORT_NAMES
 from ticketlake.sources import tables
+from ticketlake.streaming import deadlines
 from ticketlake.streaming import jobs as streams
 from ticketlake.streaming import streaming_sql
 
@@ -59,6 +60,17 @@ def test_streaming_sync_survives_restarts_and_batch_cuts(spark, sf001, split_fee
     assert_same_rows(result.collect(), duck(sf001, streaming_sql.STREAMING_SYNC_SQL), "streaming_sync")
 
 
+def test_deadline_alerts_survive_restarts_and_batch_cuts(spark, sf001, split_feed):
+    _, staged = split_feed
+    root, work = _scratch(spark), _scratch(spark)
+    _land(root, staged, [1, 2])
+    before = deadlines.sla_deadline_alerts_stream(spark, root, work, files_per_batch=1).count()
+    _land(root, staged, [3, 4])
+    result = deadlines.sla_deadline_alerts_stream(spark, root, work, files_per_batch=1)
+    assert 0 < before < result.count()
+    assert_same_rows(result.collect(), duck(sf001, streaming_sql.SLA_DEADLINE_ALERTS_SQL), "alerts")
+
+
 def test_stream_dedup_and_counts_restart(spark, sf001, split_feed):
     root, staged = split_feed
     _land(root, staged, [1, 2, 3, 4])

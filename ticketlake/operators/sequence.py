@@ -32,23 +32,33 @@ def with_next(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str
     last order column, which should be unique); ``bucket`` must be a
     non-decreasing function of the first order column, such as its hour.
     """
-    order = list(order)
-    carry = list(carry)
+    return _with_neighbour(df, key, list(order), list(carry), bucket, "next", F.lead, F.min_by)
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
+                  bucket: Column) -> DataFrame:
+    """Like ``with_next``, looking back: ``previous_<c>`` and ``has_previous``."""
+    return _with_neighbour(df, key, list(order), list(carry), bucket, "previous", F.lag, F.max_by)
+
+
+def _with_neighbour(df: DataFrame, key: str, order: list[str], carry: list[str], bucket: Column, prefix: str,
+                    shift, nearest) -> DataFrame:
+    """``shift`` finds the neighbour inside a bucket, ``nearest`` a bucket's row closest to its neighbour bucket."""
     b = df.withColumn(BUCKET, bucket)
     within = Window.partitionBy(key, BUCKET).orderBy(*order)
-    leads = [F.lead(c).over(within).alias(f"_lead_{c}") for c in carry]
-    b = b.select("*", *leads, F.lead(F.lit(True)).over(within).alias("_in_bucket"))
+    shifted = [shift(c).over(within).alias(f"_near_{c}") for c in carry]
+    b = b.select("*", *shifted, shift(F.lit(True)).over(within).alias("_in_bucket"))
 
-    # First row of every (key, bucket), then the first row of the key's next bucket.
-    first = F.min_by(F.struct(*carry), F.struct(*order))
-    summary = b.groupBy(key, BUCKET).agg(first.alias("_first"))
+    # The row of every (key, bucket) that borders on its neighbour, then the neighbour bucket's.
+    edge = nearest(F.struct(*carry), F.struct(*order))
+    summary = b.groupBy(key, BUCKET).agg(edge.alias("_edge"))
     per_key = Window.partitionBy(key).orderBy(BUCKET)
-    following = summary.select(key, BUCKET, F.lead("_first").over(per_key).alias("_following"))
+    beyond = summary.select(key, BUCKET, shift("_edge").over(per_key).alias("_beyond"))
 
     # One pass: rows are already partitioned by (key, bucket), the join key.
-    j = b.join(following, [key, BUCKET], "left")
+    j = b.join(beyond, [key, BUCKET], "left")
     inside = F.col("_in_bucket").isNotNull()
-    nxt = [F.when(inside, F.col(f"_lead_{c}")).otherwise(F.col("_following").getField(c)).alias(f"next_{c}")
-           for c in carry]
-    has_next = (inside | F.col("_following").isNotNull()).alias("has_next")
-    return j.select(*[F.col(c) for c in df.columns], *nxt, has_next)
+    found = [F.when(inside, F.col(f"_near_{c}")).otherwise(F.col("_beyond").getField(c)).alias(f"{prefix}_{c}")
+             for c in carry]
+    has = (inside | F.col("_beyond").isNotNull()).alias(f"has_{prefix}")
+    return j.select(*[F.col(c) for c in df.columns], *found, has)

@@ -74,9 +74,9 @@ def _local(c: str) -> str:
     return f"({iso_ts(c, True)}) - INTERVAL 3 HOUR"
 
 
-def render_ctes(src: str) -> str:
-    """CTE chain (starting with a comma) ending in ``report``: the 51 report
-    columns over documents in relation ``src``. Needs CTE ``eff``."""
+def render_ctes(src: str, beside: str = "") -> str:
+    """CTE chain (starting with a comma) ending in ``report``: ``beside`` and the 51
+    report columns over documents in relation ``src``. Needs CTE ``eff``."""
     outs = list(CUSTOM_REPORT_COLUMNS)
     fid = {n: f"(SELECT max(field_id) FROM eff WHERE out_column = '{n}')" for n in outs}
     kind = {n: f"(SELECT max(kind) FROM eff WHERE out_column = '{n}')" for n in outs}
@@ -133,7 +133,7 @@ def render_ctes(src: str) -> str:
         else:
             exprs[n] = f"CASE WHEN k_{n} IS NULL THEN '' ELSE v_{n} END"
     select = ",\n  ".join(f"{exprs[n]} AS {n}" for n in REPORT_NAMES)
-    ctes.append(f"report AS (SELECT {select} FROM {last})")
+    ctes.append(f"report AS (SELECT {beside}{select} FROM {last})")
     return ",\n" + ",\n".join(ctes) + "\n"
 
 
@@ -155,3 +155,19 @@ TICKET_SNAPSHOT_SQL = latest_cte(SNAPSHOT_WINDOW) + render_ctes("latest") + "SEL
 
 # Every ticket's latest version over the whole feed, as report rows.
 TICKET_CURRENT_STATE_SQL = latest_cte("TRUE") + render_ctes("latest") + "SELECT * FROM report"
+
+_CONTENT = "row(" + ", ".join(n for n in REPORT_NAMES if n != "last_update") + ")"
+
+# Runs of consecutive versions with the same report row, apart from last_update.
+TICKET_REPORT_HISTORY_SQL = f"""
+WITH eff AS ({EFFECTIVE_CATALOG_SQL}),
+v AS (SELECT *, {iso_ts('lastUpdate')} AS lu FROM ticket_versions WHERE id IS NOT NULL AND id <> 0
+      QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+dated AS (SELECT * FROM v WHERE lu IS NOT NULL)""" + render_ctes("dated", "seq, lu AS valid_from, ") + f""",
+compared AS (
+  SELECT *, lag(seq) OVER w IS NULL OR {_CONTENT} IS DISTINCT FROM lag({_CONTENT}) OVER w AS starts
+  FROM report WINDOW w AS (PARTITION BY id ORDER BY valid_from, seq))
+SELECT seq, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from, seq) AS valid_to,
+       {", ".join(REPORT_NAMES)}
+FROM compared WHERE starts
+"""

@@ -19,7 +19,13 @@ from ticketlake.operators.joins import join_dimension
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.merge import keyed_merge, merge_counts
 from ticketlake.operators.render import render_report
-from ticketlake.operators.versions import LAST_UPDATE_TS, last_update_prefilter, valid_id, with_last_update
+from ticketlake.operators.versions import (
+    LAST_UPDATE_TS,
+    last_update_prefilter,
+    once_per_seq,
+    valid_id,
+    with_last_update,
+)
 from ticketlake.plans.tickets import (
     DEFAULT_AS_OF,
     LOOKBACK_DAYS,
@@ -121,3 +127,20 @@ def schedule_replay(spark: SparkSession, tables_dir: str, work: str | None = Non
         steps = None if steps is None else steps - 1
     changes = tables.open_table(spark, f"{work}/changes", CHANGES_DDL)
     return keyed_merge(_report(spark, tables_dir), latest_per_key(changes, "id", CHANGE_ORDER, REPORT_NAMES[1:]))
+
+
+def missed_by_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions that landed too late for every scheduled run whose window covers them.
+
+    Only the last run to start counts, so each covered day has one row and no
+    version meets more than one run.
+    """
+    runs = tables.read_table(spark, tables_dir, tables.SYNC_RUNS)
+    day = F.explode(F.sequence(F.date_sub("as_of", F.col("lookback_days")), F.col("as_of")))
+    last_start = runs.select(day.alias("day"), "started_at").groupBy("day").agg(F.max("started_at").alias("last_start"))
+    v = with_last_update(tables.read_table(spark, tables_dir, tables.TICKET_VERSIONS).select(
+        "seq", "id", "landed_at", "lastUpdate")).where(valid_id() & F.col(LAST_UPDATE_TS).isNotNull())
+    covered = join_dimension(v.withColumn("day", to_local_date(LAST_UPDATE_TS)), last_start, ["day"], spread_by="seq",
+                             how="left")
+    missed = covered.where("last_start IS NULL OR last_start <= landed_at")
+    return once_per_seq(missed.select("seq", "id", LAST_UPDATE_TS, "landed_at"))

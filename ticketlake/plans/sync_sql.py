@@ -55,3 +55,12 @@ SELECT {_COLS} FROM report
 UNION ALL
 SELECT {_COLS} FROM ticket_report WHERE id NOT IN (SELECT id FROM report)
 """
+
+# Versions that no covering run started after.
+MISSED_BY_SCHEDULE_SQL = f"""
+SELECT seq, id, lu AS last_update_utc, landed_at
+FROM (SELECT DISTINCT seq, id, {iso_ts('lastUpdate')} AS lu, landed_at FROM ticket_versions WHERE id IS NOT NULL AND id <> 0) v
+WHERE lu IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM sync_runs r
+  WHERE r.started_at > v.landed_at AND CAST(v.lu - INTERVAL 3 HOUR AS DATE) BETWEEN r.as_of - r.lookback_days AND r.as_of)
+"""
