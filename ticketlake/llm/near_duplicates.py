@@ -20,7 +20,10 @@ No step lists all pairs of a group:
    its square. Groups with many shingles are dealt in blocks, and every two blocks
    meet in a task.
 
-All links are confirmed on the full shingle sets.
+All links are confirmed on the full shingle sets. Most candidates are not that
+similar, and full sets are large, so candidates are sifted first: a set's hashes
+are counted in ``BUCKETS`` buckets, and two sets can't share more in a bucket than
+the smaller count. Only documents with a partner that this allows send their sets.
 """
 
 from __future__ import annotations
@@ -37,7 +40,9 @@ from ticketlake.operators.graph import connected_components
 from ticketlake.session import settle, ship_package
 
 SIGNATURE_DDL = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
-                 "left_keys array<bigint>, right_keys array<bigint>")
+                 "left_keys array<bigint>, right_keys array<bigint>, counts binary")
+BUCKETS = 256
+_FULL = np.iinfo(np.uint8).max
 
 
 def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +75,26 @@ def half_keys(hashes: np.ndarray, bounds: np.ndarray, count: int, per_half: int)
     return out
 
 
+def bucket_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """(rows, BUCKETS) numbers of each row's hashes by their highest bits; the largest number stands for any above."""
+    rows = len(bounds) - 1
+    bucket = (hashes >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+    found = np.bincount(np.repeat(np.arange(rows) * BUCKETS, np.diff(bounds)) + bucket, minlength=rows * BUCKETS)
+    return np.minimum(found, _FULL).astype(np.uint8).reshape(rows, BUCKETS)
+
+
+def may_link(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these bucket counts can share ``percent`` per cent of their union."""
+    least = np.minimum(one, two)
+    shared, total = least.sum(axis=-1, dtype=np.int64), one.sum(axis=-1, dtype=np.int64) + two.sum(axis=-1, dtype=np.int64)
+    return (100 * shared >= percent * (total - shared)) | (least == _FULL).any(axis=-1)
+
+
+def _counts(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return np.frombuffer(b"".join(whole.to_pylist()), np.uint8).reshape(-1, BUCKETS)
+
+
 def _lists(rows: np.ndarray) -> pa.Array:
     n, k = rows.shape
     return pa.ListArray.from_arrays(np.arange(0, n * k + 1, k, dtype=np.int32), rows.ravel().view(np.int64))
@@ -89,7 +114,8 @@ def signatures(docs: DataFrame, width: int, halves: int, per_half: int) -> DataF
                     batch.column(0).slice(start, len(texts)), pa.array(np.diff(bounds)),
                     pa.array(_sums(hashes, bounds).view(np.int64)), pa.array(_sums(scrambled, bounds).view(np.int64)),
                     _lists(np.ascontiguousarray(keys[:, :halves])), _lists(np.ascontiguousarray(keys[:, halves:])),
-                ], names=["doc_id", "n_shingles", "set_a", "set_b", "left_keys", "right_keys"])
+                    pa.array([row.tobytes() for row in bucket_counts(hashes, bounds)], pa.binary()),
+                ], names=["doc_id", "n_shingles", "set_a", "set_b", "left_keys", "right_keys", "counts"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(sign, SIGNATURE_DDL)
 
@@ -136,6 +162,18 @@ def _with_one(groups: DataFrame, percent: int) -> DataFrame:
                   .select(F.least("doc", "one.doc").alias("a"), F.greatest("doc", "one.doc").alias("b")).distinct())
 
 
+def _possible(pairs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """Those (a, b) whose ``counts`` (doc, counts) allow the similarity."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fit = may_link(_counts(batch.column(2)), _counts(batch.column(3)), percent)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(fit))
+
+    joined = pairs.join(counts.toDF("a", "one"), "a").join(counts.toDF("b", "two"), "b")
+    return joined.select("a", "b", "one", "two").mapInArrow(sift, "a bigint, b bigint")
+
+
 def _split_groups(groups: DataFrame, components: DataFrame, block: int) -> DataFrame:
     """Groups of three or more that lie in several components: key, doc, component and the group's number of blocks."""
     labelled = groups.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
@@ -183,6 +221,35 @@ def joining_links(docs: np.ndarray, component: np.ndarray, shingled: np.ndarray,
     return found
 
 
+def _dealt(split: DataFrame) -> DataFrame:
+    """Each group's rows once per pair of its blocks, so that every two rows meet in some (key, one, two)."""
+    own = split.withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
+    return own.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
+        "key", "doc", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+
+
+def _with_partner(split: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``split`` whose group has a document of another component that may be similar enough."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        component, own = rows["component"].to_numpy(), _counts(rows["counts"])
+        found = np.zeros(len(own), bool)
+        for row in range(len(own) - 1):
+            others = np.flatnonzero(component[row + 1:] != component[row]) + row + 1
+            fit = others[may_link(own[row], own[others], percent)]
+            found[fit] = True
+            found[row] |= len(fit) > 0
+        return rows.select(["key", "doc"]).filter(pa.array(found))
+
+    found = _dealt(split).join(counts, "doc").select("key", "one", "two", "doc", "component", "counts").groupBy(
+        "key", "one", "two").applyInArrow(search, "key bigint, doc bigint").distinct()
+    kept = settle(split.join(found, ["key", "doc"]), "groups_with_partners")
+    # What is left of different groups is often the same: keep one of each.
+    sets = kept.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("one"),
+                                   F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("two"))
+    return kept.join(sets.groupBy("n", "one", "two").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def _links_within(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join components of the same group."""
 
@@ -193,10 +260,7 @@ def _links_within(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    own = split.withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
-    dealt = own.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    return (dealt.select("key", "doc", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-                 .join(sets, "doc").groupBy("key", "one", "two").applyInArrow(search, "a bigint, b bigint").distinct())
+    return _dealt(split).join(sets, "doc").groupBy("key", "one", "two").applyInArrow(search, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80, halves: int = 10,
@@ -214,7 +278,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     equal = ["set_a", "set_b", "n_shingles"]
     classes = settle(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(equal).agg(
         F.min("doc_id").alias("doc"), F.any_value("left_keys").alias("left_keys"),
-        F.any_value("right_keys").alias("right_keys")).withColumnRenamed("n_shingles", "size"), "classes")
+        F.any_value("right_keys").alias("right_keys"), F.any_value("counts").alias("counts")).withColumnRenamed("n_shingles", "size"), "classes")
     members = settle(signed.select("doc_id", *equal).join(
         classes.select("set_a", "set_b", F.col("size").alias("n_shingles"), "doc"), equal, "left")
         .select("doc_id", "n_shingles", "doc"), "members")
@@ -223,10 +287,13 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
 
     groups = settle(_groups(classes), "groups")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    links = settle(links.unionByName(similar_pairs(_with_one(groups, percent), texts, width, percent)), "links")
+    counts = classes.select("doc", "counts")
+    pairs = settle(_possible(_with_one(groups, percent), counts, percent), "pairs")
+    links = settle(links.unionByName(similar_pairs(pairs, texts, width, percent)), "links")
     components = settle(connected_components(links, "a", "b"), "components")
 
     split = settle(_split_groups(groups, components, block), "split_groups")
+    split = settle(_with_partner(split, counts, percent), "different_groups")
     wanted = texts.join(split.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
     more = settle(_links_within(split, _sets(wanted, width), percent), "links_within")
     if not more.isEmpty():
