@@ -96,18 +96,26 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", kin
         coalesce(array_contains(examples, s.secret_hash), false) AS example))""").alias("spans"))
 
 
+def _unused(name: str, columns: list[str]) -> str:
+    """``name``, longer by underscores if ``columns`` has it in any case."""
+    while name in {c.lower() for c in columns}:
+        name += "_"
+    return name
+
+
 def redact(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, mark: str = "[SECRET]", **parameters) -> DataFrame:
     """``docs`` with every live secret's span replaced by ``mark``; copied examples and all other text stay."""
+    hashes, found = _unused("live", docs.columns), _unused("found", docs.columns)
     live = (scan(docs, kinds=kinds, **parameters)
             .select("doc_id", F.expr("filter(spans, s -> NOT s.example)").alias("spans")).where("size(spans) > 0")
-            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("spans.secret_hash"))).alias("_live")))
+            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("spans.secret_hash"))).alias(hashes)))
     cuts = docs.join(live, "doc_id", "left").withColumn(
-        "_found", F.when(F.col("_live").isNotNull() | F.col("doc_id").isNull(), candidates(kinds))).withColumn(
-        "_found", F.expr("filter(_found, s -> doc_id IS NULL OR array_contains(_live, xxhash64(s.secret)))"))
-    text = F.expr(f"""aggregate(_found, struct('' AS done, 0L AS upto),
+        found, F.when(F.col(hashes).isNotNull() | F.col("doc_id").isNull(), candidates(kinds))).withColumn(
+        found, F.expr(f"filter({found}, s -> doc_id IS NULL OR array_contains({hashes}, xxhash64(s.secret)))"))
+    text = F.expr(f"""aggregate({found}, struct('' AS done, 0L AS upto),
         (a, s) -> struct(
           IF(s.start < a.upto, a.done,
              concat(a.done, substring(text, CAST(a.upto AS INT) + 1, CAST(s.start - a.upto AS INT)), '{mark}')) AS done,
           greatest(a.upto, s.start + s.size) AS upto),
         a -> concat(a.done, substring(text, CAST(a.upto AS INT) + 1)))""")
-    return cuts.withColumn("text", F.when(F.size("_found") > 0, text).otherwise(F.col("text"))).select(*docs.columns)
+    return cuts.withColumn("text", F.when(F.size(found) > 0, text).otherwise(F.col("text"))).select(*docs.columns)
