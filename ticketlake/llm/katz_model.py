@@ -1,73 +1,170 @@
 """Katz backoff language model over words.
 
-A document is its lower-cased words and one end token. Bigram counts come from
-all training documents. Good-Turing discounts take probability from rare
-bigrams, and each history hands what is left to the words never seen after it,
-in proportion to their own probability, so every history's probabilities sum
-to one. Word and bigram tables are written once and joined by hash with the
-documents' own counts.
-
-With ``a`` the backoff weight and ``p1`` the word model, a token w after v
-costs ``log a(v) + log p1(w)``, plus a correction where the bigram (v, w) is
-known. The end token is also the history of a text's first word, so every
-token is a history exactly once: ``log a + log p1`` can be summed over a
-document's distinct words, and only bigrams need the large table.
+A document is its lower-cased words and one end token, and end tokens also
+stand before its first word. The probability of a token after the two before
+it comes from discounted counts of that trigram; where the trigram is not in
+the model, from the bigram, and last from the single word. Good-Turing
+discounts take probability from rare n-grams, and each history hands what is
+left to the tokens never seen after it, in proportion to their shorter-history
+probability, so every history's probabilities sum to one. Trigrams seen once
+are counted but left to the backoff, as is usual for this model.
+
+Documents are written once as blocks of a few megabytes. A block sends each of
+its distinct n-grams once, whatever their number, to the hash range that
+counts it, and gets the total count back in the order sent. The backoff weights
+of histories come the same way, one order after the other. So common words
+form no large groups, and no text is shuffled with its counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.tokens import slices, word_hashes
+from ticketlake.llm.tokens import mix, slices, word_hashes
 from ticketlake.session import settle, ship_package
 
-END = 2
+END = np.uint64(2)
+LEAST = {1: 1, 2: 1, 3: 2}  # how often an n-gram of each order must occur to be in the model
 EXACT_ABOVE = 5
+BLOCK_BYTES = 4 << 20
+RANGE_GRAMS = 3_000_000
+_ORDER_BITS = np.uint64(3)
+_ANSWERS = "block bigint, step int, part bigint, found binary, stats array<bigint>"
 
 
-def _counted(*columns: np.ndarray) -> list[np.ndarray]:
-    """Distinct combinations of the columns, and how often each occurs."""
-    order = np.lexsort(columns[::-1])
-    columns = [c[order] for c in columns]
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-    first = np.flatnonzero(new)
-    return [*(c[first] for c in columns), np.diff(np.append(first, len(order)))]
+class Model(NamedTuple):
+    """What every block needs to know: training tokens, distinct ones, and the discount of each order and count."""
 
+    total: int
+    distinct: int
+    discount: dict[int, np.ndarray]
 
-def ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """Each document's distinct tokens w (``order`` 1) or bigrams (v, w) (``order`` 2), and their counts n.
 
-    ``docs`` has doc_id and text. Every token is the w of one bigram.
-    """
+class Block(NamedTuple):
+    """Documents of one block. ``at`` and ``before`` have, for each order, every token's n-gram and history in ``grams``."""
+
+    sizes: np.ndarray
+    train: np.ndarray
+    grams: np.ndarray
+    first: np.ndarray
+    at: dict[int, np.ndarray]
+    before: dict[int, np.ndarray]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Bytes of equal weight side by side: small numbers then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).view(kind).ravel()
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def blocks(docs: DataFrame, train: Column) -> DataFrame:
+    """Blocks of documents: ids, whether to learn from each, its number of tokens, distinct words and tokens as their numbers."""
     ship_package(docs.sparkSession)
-    names = ["v", "w"][2 - order:]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch.column(1)):
+            for start, texts in slices(batch.column(3), BLOCK_BYTES):
                 words, offsets = word_hashes(texts)
-                ends = offsets[1:] + np.arange(len(texts))
-                tokens = np.full(len(words) + len(texts), END, np.int64)
+                sizes = np.diff(offsets) + 1
+                tokens = np.full(len(words) + len(texts), END)
                 inner = np.ones(len(tokens), bool)
-                inner[ends] = False
-                tokens[inner] = words.view(np.int64)
-                before = np.concatenate([[END], tokens[:-1]])
-                row, *found = _counted(np.repeat(np.arange(len(texts)), np.diff(offsets) + 1), *(before, tokens)[2 - order:])
-                ids = batch.column(0).slice(start, len(texts)).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], names=["doc_id", *names, "n"])
+                inner[np.cumsum(sizes) - 1] = False
+                tokens[inner] = words
+                distinct, numbers = np.unique(tokens, return_inverse=True)
+                ids, marks = (batch.column(k).slice(start, len(texts)).to_pylist() for k in (1, 2))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, 1), pa.array([ids], pa.list_(pa.int64())), pa.array([marks]),
+                     pa.array([sizes.tolist()]), pa.array([len(tokens)]), pa.array([_pack_sorted(distinct)]),
+                     pa.array([_pack(numbers.astype(np.uint32))])],
+                    names=["block", "ids", "train", "sizes", "n_tokens", "words", "tokens"])
+
+    rows = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.coalesce(train, F.lit(False)).alias("train"), F.col("text").cast("string").alias("text"))
+    return settle(rows.mapInArrow(cut, "block bigint, ids array<bigint>, train array<boolean>, sizes array<bigint>, "
+                                       "n_tokens bigint, words binary, tokens binary"), "language_blocks")
+
+
+def _read(row: dict, order: int) -> Block:
+    """A block's n-grams of all orders up to ``order`` in one sorted list; their lowest bits tell the order."""
+    tokens = _unpack_sorted(row["words"])[_unpack(row["tokens"], np.uint32)]
+    sizes = np.array(row["sizes"])
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys, chain = [], mix(tokens)
+    for k in range(1, order + 1):
+        keys.append((chain & ~_ORDER_BITS) | np.uint64(k))
+        earlier = np.concatenate([np.full(min(k, len(tokens)), END), tokens[:-k]])
+        chain = mix(chain + mix(np.where(place >= k - 1, earlier, END) + np.uint64(k)))
+    grams, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    at = dict(enumerate(at.reshape(order, len(tokens)), 1))
+    # All histories of a first word are the start of a text, which stands under the end token.
+    start = at[1][-1]
+    before = {k: np.where(place > 0, np.roll(at[k - 1], 1), start) for k in range(2, order + 1)}
+    return Block(sizes, np.repeat(np.array(row["train"]), sizes), grams, first % len(tokens), at, before)
+
+
+def _send(block: int, step: int, keys: np.ndarray, parts: int, *values: np.ndarray) -> pa.RecordBatch:
+    """Sorted ``keys`` and their ``values``, one row for each hash range that has some."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    bounds = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(parts))), len(keys))
+    spans = list(zip(bounds[:-1], bounds[1:]))
+    columns = [pa.array([_pack_sorted(keys[a:b]) for a, b in spans], pa.binary())]
+    columns += [pa.array([_pack(v[a:b]) for a, b in spans], pa.binary()) for v in values]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block] * len(spans), pa.int64()), pa.array([step] * len(spans), pa.int32()),
+         pa.array(part[bounds[:-1]].astype(np.int64)), *columns],
+        names=["block", "step", "part", "keys", *"abc"[:len(values)]])
+
+
+def _answer(rows: pa.Table, found: np.ndarray, sizes: np.ndarray, stats: list[int] | None = None) -> pa.Table:
+    """``found`` in the order in which the blocks sent their keys."""
+    cuts = np.split(found, np.cumsum(sizes)[:-1])
+    return pa.table({"block": rows["block"], "step": rows["step"], "part": rows["part"],
+                     "found": pa.array([_pack(c) for c in cuts], pa.binary()),
+                     "stats": pa.array([stats] + [None] * (len(cuts) - 1), pa.list_(pa.int64()))})
+
+
+def _count(rows: pa.Table) -> pa.Table:
+    """Total count of every n-gram in one hash range, doubled; plus one for the first block that has it."""
+    keys = [_unpack_sorted(k) for k in rows["keys"].to_pylist()]
+    grams, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    n = np.concatenate([_unpack(a, np.int64) for a in rows["a"].to_pylist()])
+    counts = np.bincount(same, n, len(grams)).astype(np.int64)
+    found = 2 * counts[same]
+    found[first] += 1
+    order = (grams & _ORDER_BITS).astype(np.int64)
+    table = np.bincount(order * 8 + np.minimum(counts, 7), minlength=32)
+    return _answer(rows, found, np.array([len(k) for k in keys]), [int(counts[order == 1].sum()), *table.tolist()])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        count, ", ".join(f"{name} bigint" for name in ["doc_id", *names, "n"]))
+
+def _weigh(rows: pa.Table) -> pa.Table:
+    """Backoff weight of every history in one hash range."""
+    keys = [_unpack_sorted(k) for k in rows["keys"].to_pylist()]
+    histories, same = np.unique(np.concatenate(keys), return_inverse=True)
+    kept, lower = (np.bincount(same, np.concatenate([_unpack(v, np.float64) for v in rows[c].to_pylist()]), len(histories))
+                   for c in "ab")
+    return _answer(rows, ((1 - kept) / (1 - lower))[same], np.array([len(k) for k in keys]))
 
 
 def discounts(count_of_counts: dict[int, int]) -> dict[int, float]:
-    """Katz's discount for bigrams seen up to EXACT_ABOVE times.
+    """Katz's discount for n-grams seen up to EXACT_ABOVE times.
 
     Small or odd corpora can give ratios outside 0 to 1; half a count is taken off then.
     """
@@ -81,48 +178,108 @@ def discounts(count_of_counts: dict[int, int]) -> dict[int, float]:
     return out
 
 
-def fit(counts: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
-    """From the training documents' bigrams: word table, bigram table, number of tokens and of distinct ones.
+def _model(counts: DataFrame, order: int) -> Model:
+    sums = {r.pos: r.n for r in counts.select(F.posexplode("stats").alias("pos", "n")).groupBy("pos").agg(
+        F.sum("n").alias("n")).collect()}
+    of = {k: {r: sums.get(1 + 8 * k + r, 0) for r in range(8)} for k in range(1, order + 1)}
+    factors = {k: np.ones(EXACT_ABOVE + 2) for k in of}
+    for k, factor in factors.items():
+        factor[1:-1] = list(discounts(of[k]).values())
+    return Model(sums.get(0, 0), sum(of[1][r] for r in range(1, 8)), factors)
 
-    Words: w, p1 (log10), weight (log10 of the backoff weight of w as a history;
-    null where it was none). Bigrams: v, w, gain (log10 of the bigram's
-    probability over that of backing off).
-    """
-    pairs = settle(counts.groupBy("v", "w").agg(F.sum("n").alias("c")), "bigram_counts")
-    words = settle(pairs.groupBy("w").agg(F.sum("c").alias("c")), "word_counts")
-    total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    low = {r.c: r.n for r in pairs.where(f"c <= {EXACT_ABOVE + 1}").groupBy("c").agg(F.count("*").alias("n")).collect()}
-    kept = " ".join(f"WHEN {r} THEN {d!r}D" for r, d in discounts(low).items())
-    p1 = f"((c + 1D) / {total + distinct + 1}D)"
-    words = words.select("w", F.expr(p1).alias("p"))
-    # One extra count per history keeps something to back off with, whatever was seen.
-    seen = pairs.join(words, "w", "left").select(
-        "v", "w", "p", "c", F.expr(f"c * CASE c {kept} ELSE 1D END").alias("mass"))
-    histories = seen.groupBy("v").agg(F.sum("c").alias("all"), F.sum("mass").alias("mass"), F.sum("p").alias("p")).select(
-        "v", "all", F.expr("(1 - mass / (all + 1)) / (1 - p)").alias("weight"))
-    histories = settle(histories, "histories")
-    table = seen.join(histories, "v").select("v", "w", F.expr("log10(mass / (all + 1) / (weight * p))").alias("gain"))
-    words = words.join(histories.select(F.col("v").alias("w"), "weight"), "w", "full").select(
-        "w", F.log10("p").alias("p1"), F.log10("weight").alias("weight"))
-    return settle(words, "words"), settle(table, "bigrams"), total, distinct
-
-
-def score(docs: DataFrame, train: Column) -> DataFrame:
+
+def _asked(block: Block, counts: np.ndarray, k: int) -> np.ndarray:
+    """Histories of order ``k`` that can have an n-gram in the model; all others have the weight one."""
+    histories = np.unique(block.before[k])
+    return histories[counts[histories] >= LEAST[k]]
+
+
+def _evaluate(block: Block, counts: np.ndarray, weights: dict[int, np.ndarray], model: Model, k: int) -> np.ndarray:
+    """Every token's probability after the ``k`` - 1 tokens before it, by way of the shorter histories."""
+    n = counts[block.at[k]]
+    if k == 1:
+        return (n + 1) / (model.total + model.distinct + 1)
+    weight = np.ones(len(counts))
+    weight[_asked(block, counts, k)] = weights[k]
+    backed = weight[block.before[k]] * _evaluate(block, counts, weights, model, k - 1)
+    return np.where(n >= LEAST[k], _kept(block, counts, model, k), backed)
+
+
+def _kept(block: Block, counts: np.ndarray, model: Model, k: int) -> np.ndarray:
+    """Discounted share of every token's n-gram; one more count per history leaves something to back off with."""
+    n = counts[block.at[k]]
+    return n * model.discount[k][np.minimum(n, EXACT_ABOVE + 1)] / (counts[block.before[k]] + 1)
+
+
+def _with_answers(rows: DataFrame, answers: list[DataFrame], order: int, schema: str,
+                  work: Callable[[dict, Block, np.ndarray, np.ndarray, dict[int, np.ndarray]], pa.RecordBatch]) -> DataFrame:
+    """``work`` on every block with its n-grams' counts, which of them it stands for, and the weights known so far."""
+    found = answers[0]
+    for more in answers[1:]:
+        found = found.union(more)
+    found = found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("step", "part", "found"))).alias("found"))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                steps = {a["step"]: [] for a in row["found"]}
+                for a in row["found"]:
+                    steps[a["step"]].append(_unpack(a["found"], np.float64 if a["step"] > 1 else np.int64))
+                steps = {step: np.concatenate(cuts) for step, cuts in steps.items()}
+                counted = steps.pop(1)
+                weights = {k: steps.get(k, np.zeros(0)) for k in range(2, order + 1)}
+                yield work(row, _read(row, order), counted >> 1, (counted & 1).astype(bool), weights)
+
+    return rows.join(found, "block").mapInArrow(each, schema)
+
+
+def score(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities of the whole text).
 
-    ``train`` marks the rows to learn from. ``base_score`` uses single words
-    only. Null and empty texts consist of the end token. Rows that repeat a
-    doc_id are scored together, and so are those without one. With no training
-    rows every token is unknown and has probability one.
+    ``train`` marks the rows to learn from; ``order`` is 2 or 3. ``base_score``
+    uses single words only. Null and empty texts consist of the end token.
+    Every row is scored by itself, also those that repeat a doc_id or have none.
+    With no training rows every token is unknown and has probability one. A very
+    long text is a block of its own. Other columns are ignored.
     """
-    words, table, total, distinct = fit(ngrams(docs.where(train), 2))
-    unknown = -float(np.log10(total + distinct + 1))
-    single = ngrams(docs, 1).join(words, "w", "left").groupBy("doc_id").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.expr("IF(p1 IS NULL, 0, n)")).alias("n_known"),
-        F.sum(F.expr(f"n * coalesce(p1, {unknown!r}D)")).alias("base_score"),
-        F.sum(F.expr("n * coalesce(weight, 0D)")).alias("backed"))
-    gains = ngrams(docs, 2).join(table, ["v", "w"]).groupBy(F.col("doc_id").alias("id")).agg(
-        F.sum(F.expr("n * gain")).alias("gain"))
-    return single.join(gains, F.expr("doc_id <=> id"), "left").select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score",
-        (F.col("base_score") + F.col("backed") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+    rows = blocks(docs, train)
+    parts = 1 + (rows.agg(F.sum("n_tokens")).first()[0] or 0) * order // RANGE_GRAMS
+    sent = "block bigint, step int, part bigint, keys binary, a binary"
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = _read(row, order)
+                n = sum(np.bincount(at[block.train], minlength=len(block.grams)) for at in block.at.values())
+                yield _send(row["block"], 1, block.grams, parts, n.astype(np.int64))
+
+    answers = [settle(rows.mapInArrow(ask_counts, sent).groupBy("part").applyInArrow(_count, _ANSWERS), "ngram_counts")]
+    model = _model(answers[0], order)
+
+    for k in range(2, order + 1):
+        def ask_weights(row, block, counts, own, weights, k=k) -> pa.RecordBatch:
+            asked = _asked(block, counts, k)
+            # Every n-gram of the model counts once for its history, in the block that stands for it.
+            mine = own & ((block.grams & _ORDER_BITS) == k) & (counts >= LEAST[k])
+            places = block.first[mine]
+            sums = (np.bincount(block.before[k][places], p[places], len(counts))[asked] for p in (
+                _kept(block, counts, model, k), _evaluate(block, counts, weights, model, k - 1)))
+            return _send(row["block"], k, block.grams[asked], parts, *sums)
+
+        asked = _with_answers(rows, answers, order, sent + ", b binary", ask_weights)
+        answers.append(settle(asked.groupBy("part").applyInArrow(_weigh, _ANSWERS), "backoff_weights"))
+
+    def add_up(row, block, counts, own, weights) -> pa.RecordBatch:
+        starts = np.cumsum(block.sizes) - block.sizes
+        known = (counts[block.at[1]] > 0).astype(np.int64)
+        base, full = (np.log10(_evaluate(block, counts, weights, model, k)) for k in (1, order))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(row["ids"], pa.int64()), pa.array(block.sizes), pa.array(np.add.reduceat(known, starts)),
+             pa.array(np.full(len(starts), model.total)), pa.array(np.add.reduceat(base, starts)),
+             pa.array(np.add.reduceat(full, starts))],
+            names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return _with_answers(rows, answers, order, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                                               "base_score double, score double", add_up)

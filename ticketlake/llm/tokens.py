@@ -51,12 +51,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return _TABLES[base][:n]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, rows) pieces of about SLICE_BYTES of text; a longer text is a piece of its own."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """(first row, rows) pieces of up to ``most`` bytes of text; a longer text is a piece of its own."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
     start = total = 0
     for i, size in enumerate(sizes.tolist()):
-        if total and total + size > SLICE_BYTES:
+        if total and total + size > most:
             yield start, texts.slice(start, i - start)
             start, total = i, 0
         total += size
