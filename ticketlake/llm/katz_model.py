@@ -78,10 +78,11 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
 def blocks(docs: DataFrame, train: Column) -> DataFrame:
     """Blocks of documents: ids, whether to learn from each, its number of tokens, distinct words and tokens as their numbers."""
     ship_package(docs.sparkSession)
+    most = BLOCK_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch.column(3), BLOCK_BYTES):
+            for start, texts in slices(batch.column(3), most):
                 words, offsets = word_hashes(texts)
                 sizes = np.diff(offsets) + 1
                 tokens = np.full(len(words) + len(texts), END)
