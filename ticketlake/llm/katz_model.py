@@ -12,8 +12,8 @@ are counted but left to the backoff, as is usual for this model.
 Documents are written once as blocks of a few megabytes. A block sends each of
 its distinct n-grams once, whatever their number, to the hash range that
 counts it, and gets the total count back in the order sent. The backoff weights
-of histories come the same way, one order after the other. So common words
-form no large groups, and no text is shuffled with its counts.
+of histories come the same way, one order after the other; histories that
+only one block has are weighed there. So common words form no large groups.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from ticketlake.session import settle, ship_package
 END = np.uint64(2)
 LEAST = {1: 1, 2: 1, 3: 2}  # how often an n-gram of each order must occur to be in the model
 EXACT_ABOVE = 5
-BLOCK_BYTES = 4 << 20
-RANGE_GRAMS = 3_000_000
+BLOCK_BYTES = 2 << 20
+RANGE_GRAMS = 1_500_000
 _ORDER_BITS = np.uint64(3)
 _ANSWERS = "block bigint, step int, part bigint, found binary, stats array<bigint>"
 
@@ -143,13 +143,16 @@ def _answer(rows: pa.Table, found: np.ndarray, sizes: np.ndarray, stats: list[in
 
 
 def _count(rows: pa.Table) -> pa.Table:
-    """Total count of every n-gram in one hash range, doubled; plus one for the first block that has it."""
+    """Total count of every n-gram in one hash range, times four.
+
+    The first block that has the n-gram gets one more, and the only one that has it three more.
+    """
     keys = [_unpack_sorted(k) for k in rows["keys"].to_pylist()]
     grams, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     n = np.concatenate([_unpack(a, np.int64) for a in rows["a"].to_pylist()])
     counts = np.bincount(same, n, len(grams)).astype(np.int64)
-    found = 2 * counts[same]
-    found[first] += 1
+    found = 4 * counts[same]
+    found[first] += np.where(np.bincount(same) == 1, 3, 1)
     order = (grams & _ORDER_BITS).astype(np.int64)
     table = np.bincount(order * 8 + np.minimum(counts, 7), minlength=32)
     return _answer(rows, found, np.array([len(k) for k in keys]), [int(counts[order == 1].sum()), *table.tolist()])
@@ -189,50 +192,106 @@ def _model(counts: DataFrame, order: int) -> Model:
     return Model(sums.get(0, 0), sum(of[1][r] for r in range(1, 8)), factors)
 
 
-def _asked(block: Block, counts: np.ndarray, k: int) -> np.ndarray:
-    """Histories of order ``k`` that can have an n-gram in the model; all others have the weight one."""
-    histories = np.unique(block.before[k])
-    return histories[counts[histories] >= LEAST[k]]
-
-
-def _evaluate(block: Block, counts: np.ndarray, weights: dict[int, np.ndarray], model: Model, k: int) -> np.ndarray:
-    """Every token's probability after the ``k`` - 1 tokens before it, by way of the shorter histories."""
-    n = counts[block.at[k]]
-    if k == 1:
-        return (n + 1) / (model.total + model.distinct + 1)
-    weight = np.ones(len(counts))
-    weight[_asked(block, counts, k)] = weights[k]
-    backed = weight[block.before[k]] * _evaluate(block, counts, weights, model, k - 1)
-    return np.where(n >= LEAST[k], _kept(block, counts, model, k), backed)
-
-
-def _kept(block: Block, counts: np.ndarray, model: Model, k: int) -> np.ndarray:
-    """Discounted share of every token's n-gram; one more count per history leaves something to back off with."""
-    n = counts[block.at[k]]
-    return n * model.discount[k][np.minimum(n, EXACT_ABOVE + 1)] / (counts[block.before[k]] + 1)
-
-
-def _with_answers(rows: DataFrame, answers: list[DataFrame], order: int, schema: str,
-                  work: Callable[[dict, Block, np.ndarray, np.ndarray, dict[int, np.ndarray]], pa.RecordBatch]) -> DataFrame:
-    """``work`` on every block with its n-grams' counts, which of them it stands for, and the weights known so far."""
+class Known:
+    """A block with the counts of its n-grams and the backoff weights known so far."""
+
+    def __init__(self, row: dict, order: int, model: Model):
+        self.block, self.model = _read(row, order), model
+        steps = {a["step"]: [] for a in row["found"]}
+        for a in row["found"]:
+            steps[a["step"]].append(_unpack(a["found"], np.float64 if a["step"] > 1 else np.int64))
+        self.answers = {step: np.concatenate(cuts) for step, cuts in steps.items()}
+        found = self.answers[1]
+        self.counts, self.first_here, self.only_here = found >> 2, found & 1 > 0, found & 2 > 0
+
+    def asked(self, k: int) -> np.ndarray:
+        """Histories of order ``k`` that may have n-grams of the model in several blocks."""
+        is_history = np.zeros(len(self.counts), bool)
+        is_history[self.block.before[k]] = True
+        return np.flatnonzero(is_history & (self.counts >= LEAST[k]) & ~self.only_here)
+
+    def kept(self, k: int) -> np.ndarray:
+        """Discounted share of every token's n-gram; one more count per history leaves something to back off with."""
+        n = self.counts[self.block.at[k]]
+        discount = self.model.discount[k][np.minimum(n, EXACT_ABOVE + 1)]
+        return n * discount / (self.counts[self.block.before[k]] + 1)
+
+    def sums(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every history: what its n-grams keep, and their shorter-history probability.
+
+        Every n-gram of the model counts once, in the first block that has it.
+        """
+        grams = self.block.grams
+        places = self.block.first[self.first_here & ((grams & _ORDER_BITS) == k) & (self.counts >= LEAST[k])]
+        histories = self.block.before[k][places]
+        kept, lower = (np.bincount(histories, p[places], len(grams)) for p in (self.kept(k), self.probability(k - 1)))
+        return kept, lower
+
+    def weights(self, k: int) -> np.ndarray:
+        """Backoff weight of every history; one for those whose answer has not come yet."""
+        kept, lower = self.sums(k)
+        weights, asked = (1 - kept) / (1 - lower), self.asked(k)
+        weights[asked] = self.answers.get(k, np.ones(len(asked)))
+        return weights
+
+    def probability(self, k: int) -> np.ndarray:
+        """Every token's probability after the ``k`` - 1 tokens before it, by way of the shorter histories."""
+        n = self.counts[self.block.at[k]]
+        if k == 1:
+            return (n + 1) / (self.model.total + self.model.distinct + 1)
+        backed = self.weights(k)[self.block.before[k]] * self.probability(k - 1)
+        return np.where(n >= LEAST[k], self.kept(k), backed)
+
+
+_TOTALS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_ASKED = "block bigint, step int, part bigint, keys binary, a binary, b binary"
+
+
+def _totals(row: dict, known: Known, order: int) -> pa.RecordBatch:
+    """Every document's sums, and how often each still needs the weight of an asked history (a row without ``part``)."""
+    block, asked = known.block, known.asked(order)
+    starts = np.cumsum(block.sizes) - block.sizes
+    n_known = np.add.reduceat((known.counts[block.at[1]] > 0).astype(np.int64), starts)
+    base, full = (np.add.reduceat(np.log10(known.probability(k)), starts) for k in (1, order))
+    number = np.full(len(block.grams), -1)
+    number[asked] = np.arange(len(asked))
+    open_at = number[block.before[order]]
+    open_at[known.counts[block.at[order]] >= LEAST[order]] = -1
+    tokens = np.flatnonzero(open_at >= 0)
+    document = np.repeat(np.arange(len(starts)), block.sizes)
+    uses = np.stack([document[tokens], open_at[tokens]]).astype(np.uint32)
+    docs = [dict(doc_id=i, n_tokens=n, n_known=m, base_score=b, score=f) for i, n, m, b, f in zip(
+        row["ids"], block.sizes.tolist(), n_known.tolist(), base.tolist(), full.tolist())]
+    return pa.RecordBatch.from_pylist(
+        [dict(block=row["block"], a=_pack(uses[0]), b=_pack(uses[1]), docs=docs)], _TOTALS_SCHEMA)
+
+
+_TOTALS_SCHEMA = pa.schema([
+    ("block", pa.int64()), ("step", pa.int32()), ("part", pa.int64()), ("keys", pa.binary()), ("a", pa.binary()),
+    ("b", pa.binary()), ("docs", pa.list_(pa.struct([
+        ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+        ("score", pa.float64())])))])
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the weights that have come to the documents' sums."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1).to_pylist()[0]
+            document, number = (_unpack(row[c], np.uint32) for c in "ab")
+            weights = np.concatenate([np.ones(0), *(_unpack(a["found"], np.float64) for a in row["found"] or ())])
+            more = np.bincount(document, np.log10(weights[number]), len(row["docs"]))
+            for doc, add in zip(row["docs"], more.tolist()):
+                doc["score"] += add
+            yield pa.RecordBatch.from_pylist(row["docs"], pa.schema(list(_TOTALS_SCHEMA.field("docs").type.value_type)))
+
+
+def _by_block(answers: list[DataFrame]) -> DataFrame:
+    """All answers to a block in one row, in the order in which it asked."""
     found = answers[0]
     for more in answers[1:]:
         found = found.union(more)
-    found = found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("step", "part", "found"))).alias("found"))
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                steps = {a["step"]: [] for a in row["found"]}
-                for a in row["found"]:
-                    steps[a["step"]].append(_unpack(a["found"], np.float64 if a["step"] > 1 else np.int64))
-                steps = {step: np.concatenate(cuts) for step, cuts in steps.items()}
-                counted = steps.pop(1)
-                weights = {k: steps.get(k, np.zeros(0)) for k in range(2, order + 1)}
-                yield work(row, _read(row, order), counted >> 1, (counted & 1).astype(bool), weights)
-
-    return rows.join(found, "block").mapInArrow(each, schema)
+    return found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("step", "part", "found"))).alias("found"))
 
 
 def score(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
@@ -246,7 +305,6 @@ def score(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
     """
     rows = blocks(docs, train)
     parts = 1 + (rows.agg(F.sum("n_tokens")).first()[0] or 0) * order // RANGE_GRAMS
-    sent = "block bigint, step int, part bigint, keys binary, a binary"
 
     def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,31 +314,28 @@ def score(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
                 n = sum(np.bincount(at[block.train], minlength=len(block.grams)) for at in block.at.values())
                 yield _send(row["block"], 1, block.grams, parts, n.astype(np.int64))
 
-    answers = [settle(rows.mapInArrow(ask_counts, sent).groupBy("part").applyInArrow(_count, _ANSWERS), "ngram_counts")]
+    asked = rows.mapInArrow(ask_counts, "block bigint, step int, part bigint, keys binary, a binary")
+    answers = [settle(asked.groupBy("part").applyInArrow(_count, _ANSWERS), "ngram_counts")]
     model = _model(answers[0], order)
 
     for k in range(2, order + 1):
-        def ask_weights(row, block, counts, own, weights, k=k) -> pa.RecordBatch:
-            asked = _asked(block, counts, k)
-            # Every n-gram of the model counts once for its history, in the block that stands for it.
-            mine = own & ((block.grams & _ORDER_BITS) == k) & (counts >= LEAST[k])
-            places = block.first[mine]
-            sums = (np.bincount(block.before[k][places], p[places], len(counts))[asked] for p in (
-                _kept(block, counts, model, k), _evaluate(block, counts, weights, model, k - 1)))
-            return _send(row["block"], k, block.grams[asked], parts, *sums)
-
-        asked = _with_answers(rows, answers, order, sent + ", b binary", ask_weights)
-        answers.append(settle(asked.groupBy("part").applyInArrow(_weigh, _ANSWERS), "backoff_weights"))
-
-    def add_up(row, block, counts, own, weights) -> pa.RecordBatch:
-        starts = np.cumsum(block.sizes) - block.sizes
-        known = (counts[block.at[1]] > 0).astype(np.int64)
-        base, full = (np.log10(_evaluate(block, counts, weights, model, k)) for k in (1, order))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(row["ids"], pa.int64()), pa.array(block.sizes), pa.array(np.add.reduceat(known, starts)),
-             pa.array(np.full(len(starts), model.total)), pa.array(np.add.reduceat(base, starts)),
-             pa.array(np.add.reduceat(full, starts))],
-            names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return _with_answers(rows, answers, order, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                                               "base_score double, score double", add_up)
+        def ask_weights(batches: Iterator[pa.RecordBatch], k=k) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(len(batch)):
+                    row = batch.slice(i, 1).to_pylist()[0]
+                    known = Known(row, order, model)
+                    histories = known.asked(k)
+                    sent = _send(row["block"], k, known.block.grams[histories], parts, *(s[histories] for s in known.sums(k)))
+                    docs = pa.nulls(len(sent), _TOTALS_SCHEMA.field("docs").type)
+                    yield pa.RecordBatch.from_arrays([*sent.columns, docs], schema=_TOTALS_SCHEMA)
+                    if k == order:
+                        yield _totals(row, known, order)
+
+        asked = settle(rows.join(_by_block(answers), "block").mapInArrow(
+            ask_weights, f"{_ASKED}, docs array<struct<{_TOTALS.replace(' ', ':').replace(',:', ',')}>>"), "histories")
+        answers.append(settle(asked.where("part IS NOT NULL").drop("docs").groupBy("part").applyInArrow(_weigh, _ANSWERS),
+                              "backoff_weights"))
+
+    totals = asked.where("part IS NULL").select("block", "a", "b", "docs")
+    return totals.join(_by_block(answers[-1:]), "block", "left").mapInArrow(_finish, _TOTALS).select(
+        "doc_id", "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -124,7 +124,7 @@ def passages_in_other_documents(spark: SparkSession, tables_dir: str) -> DataFra
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a backoff model; a seventh of the documents is not learned from."""
-    found = katz_model.score(read_table(spark, tables_dir, "documents"), F.coalesce(_fold(7) != 2, F.lit(True)))
+    found = katz_model.score(read_table(spark, tables_dir, "documents"), F.coalesce(_fold(7) != 2, F.lit(True)), order=2)
     return found.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
 
