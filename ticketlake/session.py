@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -46,11 +47,18 @@ def settle(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps start from the written files: they do not repeat the work
-    behind them, and survive the loss of any executor.
+    behind them, and survive the loss of any executor. The shuffle files behind
+    the table are deleted as soon as it is written.
     """
-    path = new_workspace(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_workspace(spark, job)
+    setting = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, setting)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
