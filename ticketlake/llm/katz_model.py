@@ -58,13 +58,18 @@ class Block(NamedTuple):
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side: small numbers then compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compressed values, after their size. Bytes of equal weight lie side by side in integers: most of them are small."""
+    raw = values.view(np.uint8).reshape(len(values), values.itemsize)
+    data = (raw if values.dtype.kind == "f" else raw.T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).view(kind).ravel()
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    if np.dtype(kind).kind == "f":
+        return raw.view(kind)
+    return np.ascontiguousarray(raw.reshape(width, size // width).T).view(kind).ravel()
 
 
 def _pack_sorted(values: np.ndarray) -> bytes:
