@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from ticketlake.plans import report_history, tickets
 from ticketlake.sources import payloads
 
 
@@ -16,3 +17,8 @@ def test_documents_are_parsed_once_however_many_keys_they_have(spark):
     types = rows.select(payloads.top_level_types("body").alias("types"))
     assert types._jdf.queryExecution().analyzed().toString().count("from_json(") == 2
     assert [(t.key, t.json_type) for t in types.first().types] == sorted((f"k{i}", "number") for i in range(50))
+
+
+def test_report_versions_are_rendered_once(spark, sf001):
+    states = report_history.report_states(tickets.load_versions(spark, sf001), tickets.load_catalog(spark, sf001))
+    assert "customFieldValues" not in plan(states)

@@ -12,7 +12,7 @@ from ticketlake.operators.sequence import with_next, with_previous
 from ticketlake.operators.versions import LAST_UPDATE_TS, valid_id, with_last_update
 from ticketlake.plans.tickets import load_catalog, load_versions
 from ticketlake.schema import REPORT_NAMES
-from ticketlake.session import new_workspace
+from ticketlake.session import new_workspace, settle
 from ticketlake.sources import tables
 
 ORDER = ["valid_from", "seq"]
@@ -24,15 +24,18 @@ def report_states(versions: DataFrame, catalog: list[CatalogField]) -> DataFrame
     A version whose row equals the one before it, but for last_update, goes on
     with that state; repeated deliveries do so too. Rows are compared by the
     digest of their JSON text, so only digests travel between neighbours, and a
-    ticket's versions are spread over tasks by hour.
+    ticket's versions are spread over tasks by hour. Every version is rendered
+    once, into a table that the found states then take their rows from.
     """
     v = with_last_update(versions).where(valid_id() & F.col(LAST_UPDATE_TS).isNotNull())
     rows = render_report(v, catalog, beside=["seq", LAST_UPDATE_TS]).withColumnRenamed(LAST_UPDATE_TS, "valid_from")
     content = F.sha2(F.to_json(F.struct(*[c for c in REPORT_NAMES if c != "last_update"])), 256)
-    compared = with_previous(rows.withColumn("content", content), "id", ORDER, ["content"], hour_start("valid_from"))
-    starts = compared.where("NOT has_previous OR content <> previous_content").select("seq", "valid_from", *REPORT_NAMES)
+    rendered = settle(rows.withColumns({"content": content, "row": F.monotonically_increasing_id()}), "report_states")
+    compared = with_previous(rendered.select("row", "id", *ORDER, "content"), "id", ORDER, ["content"], hour_start("valid_from"))
+    starts = compared.where("NOT has_previous OR content <> previous_content").select("row", "id", *ORDER)
     states = with_next(starts, "id", ORDER, ["valid_from"], hour_start("valid_from"))
-    return states.select("seq", "valid_from", F.col("next_valid_from").alias("valid_to"), *REPORT_NAMES)
+    ends = states.select("row", F.col("next_valid_from").alias("valid_to"))
+    return rendered.join(ends.hint("shuffle_hash"), "row").select("seq", "valid_from", "valid_to", *REPORT_NAMES)
 
 
 def ticket_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
