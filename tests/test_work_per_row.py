@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
+
 from ticketlake.plans import report_history, tickets
 from ticketlake.sources import payloads
+from ticketlake.streaming import deadlines
 
 
 def plan(frame) -> str:
@@ -22,3 +25,30 @@ def test_documents_are_parsed_once_however_many_keys_they_have(spark):
 def test_report_versions_are_rendered_once(spark, sf001):
     states = report_history.report_states(tickets.load_versions(spark, sf001), tickets.load_catalog(spark, sf001))
     assert "customFieldValues" not in plan(states)
+
+
+class StoredState:
+    """The state of one group, kept between calls as Spark does it."""
+
+    def __init__(self):
+        self.exists, self.hasTimedOut, self.get, self.watermark, self.timer = False, False, None, 0, None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, new):
+        self.exists, self.get = True, new
+
+    def setTimeoutTimestamp(self, at):
+        self.timer = at
+
+
+def test_tickets_of_one_group_keep_their_own_deadlines():
+    state = StoredState()
+    versions = pd.DataFrame({"id": [1, 2, 3], "landed": [5000] * 3, "updated": [1000, 1000, None], "seq": [1, 2, 3],
+                             "deadline": [9_000_000, 7_000_000, None]})
+    assert list(deadlines._watch((0,), iter([versions]), state)) == [] and state.timer == 6999
+    state.hasTimedOut, found = True, []
+    for state.watermark in (7000, 9000, 9999):
+        found += [tuple(r) for frame in deadlines._watch((0,), iter([]), state) for r in frame.itertuples(index=False)]
+    assert found == [(2, 7_000_000, 7_000_000, 2), (1, 9_000_000, 9_000_000, 1)]
