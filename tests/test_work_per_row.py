@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
+import tempfile
 
 import pandas as pd
 
-from ticketlake.plans import report_history, tickets
+from ticketlake.operators.versions import without_copies
+from ticketlake.plans import privacy, report_history, tickets
 from ticketlake.sources import payloads
 from ticketlake.streaming import deadlines
 
@@ -52,3 +55,17 @@ def test_tickets_of_one_group_keep_their_own_deadlines():
     for state.watermark in (7000, 9000, 9999):
         found += [tuple(r) for frame in deadlines._watch((0,), iter([]), state) for r in frame.itertuples(index=False)]
     assert found == [(2, 7_000_000, 7_000_000, 2), (1, 9_000_000, 9_000_000, 1)]
+
+
+def grouped_by_text(frame) -> bool:
+    return any("Aggregate" in line and "subject" in line for line in plan(frame).splitlines())
+
+
+def test_copies_are_dropped_without_holding_whole_rows(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(), "rows.parquet")
+    rows = [(1, "a", ["x"]), (1, "a", ["x"]), (1, "b", None), (2, None, None), (2, None, None), (2, None, None), (None, "a", []), (3, "a", [])]
+    made = spark.createDataFrame(rows, "seq bigint, subject string, tags array<string>")
+    made.repartition(3).write.parquet(path)
+    kept = without_copies(spark.read.parquet(path))
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, made.distinct().collect()))
+    assert not grouped_by_text(kept) and not grouped_by_text(privacy.pseudonymized_history(spark, sf001, b"made up"))

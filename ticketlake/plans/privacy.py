@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators.versions import once_per_seq
+from ticketlake.operators.versions import without_copies
 from ticketlake.schema import CONTACT_KEYS, VERSION_FIELDS
 from ticketlake.sources import tables
 
@@ -70,4 +70,4 @@ def pseudonymized_history(spark: SparkSession, tables_dir: str, secret: bytes |
     """
     secret = secret or os.environb.get(SECRET_VARIABLE.encode()) or secrets.token_bytes(32)
     versions = tables.read_table(spark, tables_dir, tables.TICKET_VERSIONS).select(*[n for n, _ in VERSION_FIELDS])
-    return pseudonymize(once_per_seq(versions), secret)
+    return pseudonymize(without_copies(versions), secret)
