@@ -9,7 +9,7 @@ import tempfile
 import pandas as pd
 
 from ticketlake.operators.versions import without_copies
-from ticketlake.plans import privacy, report_history, tickets
+from ticketlake.plans import ingest, privacy, report_history, tickets
 from ticketlake.sources import payloads
 from ticketlake.streaming import deadlines
 
@@ -69,3 +69,7 @@ def test_copies_are_dropped_without_holding_whole_rows(spark, sf001):
     kept = without_copies(spark.read.parquet(path))
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, made.distinct().collect()))
     assert not grouped_by_text(kept) and not grouped_by_text(privacy.pseudonymized_history(spark, sf001, b"made up"))
+
+
+def test_landing_holds_no_whole_history_rows(spark, sf001):
+    assert not grouped_by_text(ingest.land_raw_payloads(spark, sf001))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.timestamps import window_bounds
-from ticketlake.operators.versions import once_per_seq
+from ticketlake.operators.versions import without_copies
 from ticketlake.plans.ingest import changed_ids
 from ticketlake.plans.tickets import DEFAULT_AS_OF, LOOKBACK_DAYS
 from ticketlake.session import new_workspace
@@ -102,4 +102,4 @@ def land_live_run(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS
     new = responses.join(before.select("seq"), "seq", "left_anti")
     landed = tables.append_new(new, tables.table_path(landing, tables.TICKET_PAYLOADS), "seq")
     tables.write_table(_failures(page_tries, ticket_tries), f"{new_workspace(spark, 'live_run_failures')}")
-    return once_per_seq(before.select(*landed.columns)).unionByName(landed)
+    return without_copies(before.select(*landed.columns)).unionByName(landed)
